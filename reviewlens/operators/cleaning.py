@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.parsing import parse_date, parse_int, strict_value
+from reviewlens.functions.sql_text import date_of, half_up, int_of
 from reviewlens.schema import CLEAN_COLUMNS, DATE_COLUMNS, INT_COLUMNS, REVIEW_COLUMNS, SOURCE_COLUMNS
 
 # The four validation rules, in report order.
@@ -180,3 +181,68 @@ def malformed_values(raw: DataFrame) -> DataFrame:
         entries.append(F.when(bad, F.struct(F.lit(name).alias("column_name"), value.alias("raw_value"))))
     exploded = raw.select("line_no", F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
     return exploded.select("line_no", "e.column_name", "e.raw_value")
+
+
+# Reference SQL (DuckDB) over the raw table ``review_rows``. The CTEs
+# ``src`` (empty text as null), ``typed`` and ``clean`` restate the
+# cleaning rules; the report queries elsewhere continue from them.
+
+_TEXT = ", ".join(f"NULLIF({c}, '') AS {c}" for c in SOURCE_COLUMNS)
+CLEAN_ROWS_CTE = f"""
+WITH src AS (SELECT line_no, {_TEXT} FROM review_rows),
+typed AS (
+  SELECT line_no, marketplace, customer_id, review_id, product_id, product_parent, product_title,
+         product_category, vine, review_headline, review_body, verified_purchase,
+         {int_of("star_rating")} AS star_rating,
+         {int_of("helpful_votes")} AS helpful_votes,
+         {int_of("total_votes")} AS total_votes,
+         {date_of("review_date")} AS review_date
+  FROM src),
+valid AS (
+  SELECT * REPLACE (COALESCE(helpful_votes, 0) AS helpful_votes, COALESCE(total_votes, 0) AS total_votes)
+  FROM typed
+  WHERE review_id IS NOT NULL AND product_id IS NOT NULL AND review_date IS NOT NULL
+    AND star_rating BETWEEN 1 AND 5),
+clean AS (
+  SELECT *,
+         CASE WHEN total_votes > 0 THEN {half_up("CAST(helpful_votes AS DOUBLE) / total_votes", 3)} END
+           AS helpfulness_ratio,
+         CASE WHEN star_rating >= 4 THEN 'Positive' WHEN star_rating = 3 THEN 'Neutral' ELSE 'Negative' END
+           AS sentiment_label
+  FROM valid)
+"""
+
+_NINE = ", ".join(REVIEW_COLUMNS)
+_ELEVEN = ", ".join(CLEAN_COLUMNS)
+
+PROJECT_COLUMNS_SQL = CLEAN_ROWS_CTE + f"SELECT {_NINE} FROM src"
+CAST_TYPES_SQL = CLEAN_ROWS_CTE + f"SELECT {_NINE} FROM typed"
+VALID_REVIEWS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT {_NINE} FROM typed
+WHERE review_id IS NOT NULL AND product_id IS NOT NULL AND review_date IS NOT NULL AND star_rating BETWEEN 1 AND 5"""
+FILL_VOTES_SQL = CLEAN_ROWS_CTE + f"""
+SELECT * REPLACE (COALESCE(helpful_votes, 0) AS helpful_votes, COALESCE(total_votes, 0) AS total_votes)
+FROM (SELECT {_NINE} FROM typed)"""
+HELPFULNESS_RATIO_SQL = CLEAN_ROWS_CTE + "SELECT review_id, helpful_votes, total_votes, helpfulness_ratio FROM clean"
+SENTIMENT_LABEL_SQL = CLEAN_ROWS_CTE + "SELECT review_id, star_rating, sentiment_label FROM clean"
+CLEAN_REVIEWS_SQL = CLEAN_ROWS_CTE + f"SELECT {_ELEVEN} FROM clean"
+
+_REASONS = """list_filter([
+    CASE WHEN review_id IS NULL THEN 'missing_review_id' END,
+    CASE WHEN product_id IS NULL THEN 'missing_product_id' END,
+    CASE WHEN star_rating IS NULL OR star_rating NOT BETWEEN 1 AND 5 THEN 'bad_rating' END,
+    CASE WHEN review_date IS NULL THEN 'bad_date' END], lambda r: r IS NOT NULL)"""
+INVALID_ROW_QUARANTINE_SQL = CLEAN_ROWS_CTE + f"""
+SELECT line_no, review_id, reasons FROM (SELECT line_no, review_id, {_REASONS} AS reasons FROM typed)
+WHERE len(reasons) > 0"""
+INVALID_REASON_COUNTS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT reason, CAST(COUNT(*) AS BIGINT) AS row_count
+FROM (SELECT unnest({_REASONS}) AS reason FROM typed)
+GROUP BY reason"""
+MALFORMED_VALUES_SQL = CLEAN_ROWS_CTE + f"""
+SELECT line_no, column_name, raw_value FROM (
+  SELECT line_no, 'star_rating' AS column_name, star_rating AS raw_value, {int_of("star_rating")} AS v FROM src
+  UNION ALL SELECT line_no, 'helpful_votes', helpful_votes, {int_of("helpful_votes")} FROM src
+  UNION ALL SELECT line_no, 'total_votes', total_votes, {int_of("total_votes")} FROM src
+  UNION ALL SELECT line_no, 'review_date', review_date, CAST({date_of("review_date")} AS VARCHAR) FROM src)
+WHERE raw_value IS NOT NULL AND v IS NULL"""

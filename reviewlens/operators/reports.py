@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stats import mean_of_ratios, positive_percent, rounded_mean, share_percent
-from reviewlens.operators.cleaning import clean_reviews, is_valid, typed_source
-from reviewlens.operators.sampling import hash_sample, head_sample
+from reviewlens.functions.sql_text import half_up, ratio_mean
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE, clean_reviews, is_valid, typed_source
+from reviewlens.operators.sampling import REVIEW_BUCKET_CTE, hash_sample, head_sample
 
 
 def _count():
@@ -174,3 +175,65 @@ def head_verified_analysis(raw: DataFrame, n: int = 100_000, order_by: str = "li
         )
         .orderBy("verified_purchase")
     )
+
+
+# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+_POSITIVE = half_up("COUNT(*) FILTER (WHERE star_rating >= 4) / COUNT(*) * 100", 2)
+_RATING = half_up("AVG(star_rating)", 2)
+
+DATASET_OVERVIEW_SQL = CLEAN_ROWS_CTE + f"""
+SELECT CAST(COUNT(*) AS BIGINT) AS total_reviews,
+       CAST(COUNT(DISTINCT customer_id) AS BIGINT) AS unique_customers,
+       CAST(COUNT(DISTINCT product_id) AS BIGINT) AS unique_products,
+       MIN(review_date) AS earliest_review, MAX(review_date) AS latest_review,
+       {_RATING} AS overall_average_rating
+FROM clean"""
+RATING_DISTRIBUTION_SQL = CLEAN_ROWS_CTE + f"""
+SELECT star_rating, CAST(COUNT(*) AS BIGINT) AS count,
+       {half_up("COUNT(*) / (SELECT COUNT(*) FROM clean) * 100", 2)} AS percentage
+FROM clean GROUP BY star_rating ORDER BY star_rating"""
+SENTIMENT_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT sentiment_label, CAST(COUNT(*) AS BIGINT) AS count,
+       {half_up("COUNT(*) / (SELECT COUNT(*) FROM clean) * 100", 2)} AS percentage
+FROM clean GROUP BY sentiment_label"""
+VERIFIED_PURCHASE_ANALYSIS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT verified_purchase, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating,
+       {ratio_mean()} AS average_helpfulness, {_POSITIVE} AS positive_review_percent
+FROM clean GROUP BY verified_purchase"""
+SQL_VERIFIED_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT verified_purchase, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating,
+       {ratio_mean()} AS average_helpfulness
+FROM clean GROUP BY verified_purchase"""
+HELPFULNESS_BY_RATING_SQL = CLEAN_ROWS_CTE + f"""
+SELECT star_rating, CAST(COUNT(*) AS BIGINT) AS review_count, {ratio_mean()} AS average_helpfulness
+FROM clean WHERE total_votes >= 10 GROUP BY star_rating"""
+MONTHLY_REVIEW_TREND_SQL = CLEAN_ROWS_CTE + f"""
+SELECT strftime(review_date, '%Y-%m') AS year_month, CAST(COUNT(*) AS BIGINT) AS review_count,
+       {_RATING} AS average_rating
+FROM clean GROUP BY 1"""
+
+
+def _top_products_sql(source: str, count_name: str) -> str:
+    return f"""
+SELECT product_id, product_title, CAST(COUNT(*) AS BIGINT) AS {count_name}, {_RATING} AS average_rating,
+       CAST(SUM(helpful_votes) AS BIGINT) AS total_helpful_votes, {ratio_mean()} AS average_helpfulness
+FROM {source} GROUP BY product_id, product_title HAVING COUNT(*) >= 20
+ORDER BY {count_name} DESC, product_id ASC NULLS FIRST, product_title ASC NULLS FIRST LIMIT 20"""
+
+
+TOP_PRODUCTS_SAMPLE_SQL = (
+    CLEAN_ROWS_CTE + REVIEW_BUCKET_CTE + _top_products_sql("(SELECT * FROM bucketed WHERE bucket = 0)", "sample_review_count")
+)
+TOP_PRODUCTS_FULL_SQL = CLEAN_ROWS_CTE + _top_products_sql("clean", "review_count")
+
+_HEAD_CLEAN = "(SELECT * FROM clean WHERE line_no IN (SELECT line_no FROM review_rows ORDER BY line_no LIMIT 100000))"
+HEAD_RATING_DISTRIBUTION_SQL = CLEAN_ROWS_CTE + f"""
+SELECT star_rating, CAST(COUNT(*) AS BIGINT) AS review_count FROM {_HEAD_CLEAN} GROUP BY star_rating"""
+HEAD_VERIFIED_ANALYSIS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT verified_purchase, CAST(COUNT(*) AS BIGINT) AS review_count, AVG(star_rating) AS average_rating,
+       AVG(CASE WHEN total_votes > 0 THEN CAST(helpful_votes AS DOUBLE) / total_votes END) AS average_helpfulness
+FROM {_HEAD_CLEAN} WHERE verified_purchase IS NOT NULL GROUP BY verified_purchase"""
+QUALITY_SUMMARY_SQL = CLEAN_ROWS_CTE + """
+SELECT CAST((SELECT COUNT(*) FROM review_rows) AS BIGINT) AS raw_count,
+       CAST((SELECT COUNT(*) FROM clean) AS BIGINT) AS valid_count,
+       CAST((SELECT COUNT(*) FROM review_rows) - (SELECT COUNT(*) FROM clean) AS BIGINT) AS removed_count"""
