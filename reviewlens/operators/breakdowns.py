@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stats import mean_of_ratios, positive_percent, rounded_mean, share_percent
+from reviewlens.functions.sql_text import half_up, ratio_mean
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 
 def _count() -> Column:
@@ -176,3 +178,68 @@ def category_summary(reviews_with_category: DataFrame) -> DataFrame:
         )
         .orderBy(F.asc_nulls_first("product_category"))
     )
+
+
+# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+_RATING = half_up("AVG(star_rating)", 2)
+_POSITIVE = half_up("COUNT(*) FILTER (WHERE star_rating >= 4) / COUNT(*) * 100", 2)
+_MONTH = "strftime(review_date, '%Y-%m')"
+
+
+YEARLY_RATING_DISTRIBUTION_SQL = CLEAN_ROWS_CTE + f""",
+grouped AS (SELECT CAST(year(review_date) AS INTEGER) AS review_year, star_rating, CAST(COUNT(*) AS BIGINT) AS review_count
+            FROM clean GROUP BY 1, 2)
+SELECT review_year, star_rating, review_count,
+       {half_up("review_count / SUM(review_count) OVER (PARTITION BY review_year) * 100", 2)} AS percentage
+FROM grouped"""
+VERIFIED_RATING_CROSSTAB_SQL = CLEAN_ROWS_CTE + f""",
+grouped AS (SELECT verified_purchase, star_rating, CAST(COUNT(*) AS BIGINT) AS review_count FROM clean GROUP BY 1, 2)
+SELECT verified_purchase, star_rating, review_count,
+       {half_up("review_count / SUM(review_count) OVER (PARTITION BY verified_purchase) * 100", 2)} AS percentage
+FROM grouped"""
+MONTHLY_SENTIMENT_TREND_SQL = CLEAN_ROWS_CTE + f""",
+grouped AS (SELECT {_MONTH} AS year_month, sentiment_label, CAST(COUNT(*) AS BIGINT) AS review_count
+            FROM clean GROUP BY 1, 2)
+SELECT year_month, sentiment_label, review_count,
+       {half_up("review_count / SUM(review_count) OVER (PARTITION BY year_month) * 100", 2)} AS percentage
+FROM grouped"""
+MONTHLY_TREND_BY_VERIFIED_SQL = CLEAN_ROWS_CTE + f"""
+SELECT {_MONTH} AS year_month, verified_purchase, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating
+FROM clean GROUP BY 1, 2"""
+HELPFULNESS_BY_VERIFIED_AND_RATING_SQL = CLEAN_ROWS_CTE + f"""
+SELECT verified_purchase, star_rating, CAST(COUNT(*) AS BIGINT) AS review_count, {ratio_mean()} AS average_helpfulness
+FROM clean WHERE total_votes >= 10 GROUP BY 1, 2"""
+VOTE_WEIGHTED_HELPFULNESS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT star_rating, CAST(COUNT(*) AS BIGINT) AS review_count,
+       CAST(SUM(helpful_votes) AS BIGINT) AS helpful_votes, CAST(SUM(total_votes) AS BIGINT) AS total_votes,
+       CASE WHEN SUM(total_votes) > 0 THEN {half_up("CAST(SUM(helpful_votes) AS DOUBLE) / SUM(total_votes)", 3)} END
+         AS pooled_helpfulness,
+       {ratio_mean()} AS average_helpfulness
+FROM clean GROUP BY star_rating"""
+HELPFULNESS_BY_REVIEW_LENGTH_SQL = CLEAN_ROWS_CTE + f""",
+sized AS (SELECT *, COALESCE(len(regexp_extract_all(review_body, '\\S+')), 0) AS words FROM clean)
+SELECT CASE WHEN words >= 250 THEN '250+' WHEN words >= 100 THEN '100-249' WHEN words >= 50 THEN '50-99'
+            WHEN words >= 25 THEN '25-49' WHEN words >= 1 THEN '1-24' ELSE '0' END AS length_bucket,
+       CAST(COUNT(*) AS BIGINT) AS review_count,
+       CAST(COUNT(*) FILTER (WHERE total_votes > 0) AS BIGINT) AS voted_count,
+       {ratio_mean()} AS average_helpfulness
+FROM sized GROUP BY 1"""
+HELPFULNESS_BY_REVIEW_AGE_SQL = CLEAN_ROWS_CTE + f""",
+latest AS (SELECT MAX(review_date) AS d FROM clean),
+aged AS (
+  SELECT clean.*, CAST(CASE WHEN review_date + to_years(CAST(year(d) - year(review_date) AS INTEGER)) > d
+                            THEN year(d) - year(review_date) - 1 ELSE year(d) - year(review_date) END AS INTEGER)
+                  AS age_years
+  FROM clean, latest)
+SELECT age_years, CAST(COUNT(*) AS BIGINT) AS review_count, {half_up("AVG(total_votes)", 2)} AS average_total_votes,
+       {ratio_mean()} AS average_helpfulness
+FROM aged GROUP BY age_years"""
+VINE_REVIEW_ANALYSIS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT vine, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating,
+       {ratio_mean()} AS average_helpfulness, {_POSITIVE} AS positive_review_percent
+FROM clean GROUP BY vine"""
+CATEGORY_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT product_category, CAST(COUNT(*) AS BIGINT) AS review_count,
+       CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count, {_RATING} AS average_rating,
+       {_POSITIVE} AS positive_review_percent
+FROM clean GROUP BY product_category"""

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.schema import CLEAN_COLUMNS
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 
 def _count() -> Column:
@@ -84,3 +85,25 @@ def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
         )
         .where(F.col("review_count") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+_ELEVEN = ", ".join(CLEAN_COLUMNS)
+
+DEDUP_REVIEWS_SQL = CLEAN_ROWS_CTE + f"SELECT DISTINCT {_ELEVEN} FROM clean"
+DUPLICATE_SUMMARY_SQL = CLEAN_ROWS_CTE + f""",
+versions AS (SELECT review_id, COUNT(*) AS copies FROM clean GROUP BY {_ELEVEN}),
+per_id AS (SELECT review_id, SUM(copies) AS n_rows, COUNT(*) AS n_versions FROM versions GROUP BY review_id)
+SELECT CAST(COALESCE(SUM(n_rows), 0) AS BIGINT) AS clean_rows, CAST(COALESCE(SUM(n_versions), 0) AS BIGINT) AS distinct_rows,
+       CAST(COALESCE(SUM(n_rows), 0) - COALESCE(SUM(n_versions), 0) AS BIGINT) AS duplicate_rows,
+       CAST(COUNT(review_id) AS BIGINT) AS distinct_review_ids,
+       CAST(COUNT(*) FILTER (WHERE n_versions >= 2) AS BIGINT) AS conflicting_ids
+FROM per_id"""
+CONFLICTING_REVIEW_IDS_SQL = CLEAN_ROWS_CTE + f""",
+versions AS (SELECT {_ELEVEN}, COUNT(*) AS copies FROM clean GROUP BY {_ELEVEN})
+SELECT review_id, CAST(SUM(copies) AS BIGINT) AS row_count, CAST(COUNT(*) AS BIGINT) AS version_count
+FROM versions GROUP BY review_id HAVING SUM(copies) >= 2"""
+COPIED_REVIEW_TEXTS_SQL = CLEAN_ROWS_CTE + """
+SELECT review_body, CAST(COUNT(DISTINCT review_id) AS BIGINT) AS review_count,
+       CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count
+FROM clean WHERE review_body IS NOT NULL GROUP BY review_body HAVING COUNT(DISTINCT review_id) >= 2"""

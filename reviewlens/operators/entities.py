@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stats import mean_of_ratios, rounded_mean
+from reviewlens.functions.sql_text import half_up, ratio_mean
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 
 def _count() -> Column:
@@ -118,3 +120,41 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     """One row per ``key``: the first by ``order`` (a per-key top-1)."""
     window = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
+
+
+# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+_RATING = half_up("AVG(star_rating)", 2)
+
+PRODUCT_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT product_id, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating,
+       CAST(SUM(helpful_votes) AS BIGINT) AS total_helpful_votes, {ratio_mean()} AS average_helpfulness,
+       MIN(review_date) AS first_review, MAX(review_date) AS last_review,
+       CAST(COUNT(DISTINCT product_title) AS BIGINT) AS title_count
+FROM clean GROUP BY product_id"""
+PRODUCT_TITLE_VARIANTS_SQL = CLEAN_ROWS_CTE + """
+SELECT product_id, CAST(COUNT(DISTINCT product_title) AS BIGINT) AS title_count, CAST(COUNT(*) AS BIGINT) AS review_count
+FROM clean GROUP BY product_id HAVING COUNT(DISTINCT product_title) >= 2"""
+PRODUCT_PARENT_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT product_parent, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count,
+       CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating
+FROM clean WHERE product_parent IS NOT NULL GROUP BY product_parent"""
+MONTHLY_NEW_PRODUCTS_SQL = CLEAN_ROWS_CTE + """
+SELECT strftime(first_review, '%Y-%m') AS year_month, CAST(COUNT(*) AS BIGINT) AS new_products
+FROM (SELECT product_id, MIN(review_date) AS first_review FROM clean GROUP BY product_id) GROUP BY 1"""
+TOP_RATED_PRODUCTS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT product_id, review_count, {half_up("mean_rating", 2)} AS average_rating FROM (
+  SELECT product_id, CAST(COUNT(*) AS BIGINT) AS review_count, AVG(star_rating) AS mean_rating
+  FROM clean GROUP BY product_id HAVING COUNT(*) >= 20)
+ORDER BY mean_rating DESC, review_count DESC, product_id ASC LIMIT 20"""
+CUSTOMER_ACTIVITY_SQL = CLEAN_ROWS_CTE + f"""
+SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS review_count, CAST(COUNT(DISTINCT product_id) AS BIGINT) AS product_count,
+       {_RATING} AS average_rating, CAST(COUNT(*) FILTER (WHERE verified_purchase = 'Y') AS BIGINT) AS verified_count,
+       MIN(review_date) AS first_review, MAX(review_date) AS last_review
+FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+TOP_REVIEWERS_SQL = CLEAN_ROWS_CTE + f"""
+SELECT customer_id, CAST(COUNT(*) AS BIGINT) AS review_count, {_RATING} AS average_rating
+FROM clean WHERE customer_id IS NOT NULL GROUP BY customer_id
+ORDER BY review_count DESC, customer_id ASC LIMIT 20"""
+REPEAT_PRODUCT_REVIEWS_SQL = CLEAN_ROWS_CTE + """
+SELECT customer_id, product_id, CAST(COUNT(DISTINCT review_id) AS BIGINT) AS review_count
+FROM clean WHERE customer_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT review_id) >= 2"""

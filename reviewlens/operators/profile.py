@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.schema import SOURCE_COLUMNS
+from reviewlens.functions.sql_text import half_up
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -61,3 +63,27 @@ def head_sample_bias(head_clean: DataFrame, full_clean: DataFrame) -> DataFrame:
         "full_count",
         share("full_count").alias("full_share"),
     ).orderBy(F.asc_nulls_first("verified_purchase"))
+
+
+# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+COLUMN_PROFILE_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name,
+       CAST(COUNT(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS BIGINT) AS missing_count,
+       CAST(COUNT(DISTINCT NULLIF({c}, '')) AS BIGINT) AS distinct_count,
+       CAST(MAX(length(NULLIF({c}, ''))) AS INTEGER) AS max_length
+FROM review_rows"""
+    for c in SOURCE_COLUMNS
+)
+_HEAD_CLEAN = "(SELECT * FROM clean WHERE line_no IN (SELECT line_no FROM review_rows ORDER BY line_no LIMIT 100000))"
+HEAD_SAMPLE_BIAS_SQL = CLEAN_ROWS_CTE + f""",
+head AS (SELECT verified_purchase, COUNT(*) AS n FROM {_HEAD_CLEAN} GROUP BY ALL),
+full_counts AS (SELECT verified_purchase, COUNT(*) AS n FROM clean GROUP BY ALL),
+flags AS (SELECT verified_purchase FROM head UNION SELECT verified_purchase FROM full_counts)
+SELECT f.verified_purchase,
+       CAST(COALESCE(h.n, 0) AS BIGINT) AS head_count,
+       COALESCE({half_up("h.n / (SELECT SUM(n) FROM head) * 100", 2)}, 0.0) AS head_share,
+       CAST(COALESCE(a.n, 0) AS BIGINT) AS full_count,
+       COALESCE({half_up("a.n / (SELECT SUM(n) FROM full_counts) * 100", 2)}, 0.0) AS full_share
+FROM flags f
+LEFT JOIN head h ON h.verified_purchase IS NOT DISTINCT FROM f.verified_purchase
+LEFT JOIN full_counts a ON a.verified_purchase IS NOT DISTINCT FROM f.verified_purchase"""

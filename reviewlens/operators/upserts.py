@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reviewlens.functions.stats import mean_of_ratios
 from reviewlens.operators.cleaning import helpfulness
 from reviewlens.schema import CLEAN_COLUMNS
+from reviewlens.functions.sql_text import half_up, ratio_mean
+from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 # Columns of the current-reviews table: review_id first, then the other
 # clean columns, the origin, and the version's priority.
@@ -132,3 +134,28 @@ def current_helpfulness_by_rating(clean_rows: DataFrame, snapshots: DataFrame, m
         )
         .orderBy("star_rating")
     )
+
+
+# Reference SQL (DuckDB) over review_rows and vote_snapshots.
+_CURRENT_VOTES = """,
+base AS (SELECT review_id, arg_max(star_rating, line_no) AS star_rating, arg_max(helpful_votes, line_no) AS b_helpful,
+                arg_max(total_votes, line_no) AS b_total FROM clean GROUP BY review_id),
+obs AS (
+  SELECT review_id, arg_max(helpful_votes, (captured_at, total_votes, helpful_votes)) AS o_helpful,
+         arg_max(total_votes, (captured_at, total_votes, helpful_votes)) AS o_total, MAX(captured_at) AS votes_as_of
+  FROM vote_snapshots WHERE helpful_votes IS NOT NULL AND total_votes IS NOT NULL GROUP BY review_id),
+current AS (
+  SELECT base.review_id, star_rating,
+         CASE WHEN votes_as_of IS NOT NULL THEN o_helpful ELSE b_helpful END AS helpful_votes,
+         CASE WHEN votes_as_of IS NOT NULL THEN o_total ELSE b_total END AS total_votes, votes_as_of
+  FROM base LEFT JOIN obs ON base.review_id = obs.review_id),
+rated AS (
+  SELECT *, CASE WHEN total_votes > 0 THEN """ + half_up("CAST(helpful_votes AS DOUBLE) / total_votes", 3) + """ END
+              AS helpfulness_ratio
+  FROM current)
+"""
+VOTE_SNAPSHOT_UPSERT_SQL = CLEAN_ROWS_CTE + _CURRENT_VOTES + """
+SELECT review_id, helpful_votes, total_votes, helpfulness_ratio, votes_as_of FROM rated"""
+CURRENT_HELPFULNESS_BY_RATING_SQL = CLEAN_ROWS_CTE + _CURRENT_VOTES + f"""
+SELECT star_rating, CAST(COUNT(DISTINCT review_id) AS BIGINT) AS review_count, {ratio_mean()} AS average_helpfulness
+FROM rated WHERE total_votes >= 10 GROUP BY star_rating"""

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.schema import REVIEW_COLUMNS, SOURCE_COLUMNS
 
+
 # One field at a field start: a closed quoted field, an unclosed quoted
 # field (rest of the line), or plain text up to the next tab. Possessive
 # loops keep the match linear in the line length.
@@ -113,3 +114,15 @@ def feed_header_check(lines: DataFrame) -> DataFrame:
         F.filter(F.col("names"), lambda n: ~n.isin(*SOURCE_COLUMNS)).alias("extra_columns"),
         (F.col("names") == standard).alias("standard_order"),
     ).orderBy("feed_file")
+
+
+# Reference SQL (DuckDB) over review_feed.
+_REQUIRED = ", ".join(f"'{c}'" for c in REVIEW_COLUMNS)
+_STANDARD = ", ".join(f"'{c}'" for c in SOURCE_COLUMNS)
+FEED_HEADER_CHECK_SQL = f"""
+WITH headers AS (SELECT DISTINCT feed_file, string_split(line, chr(9)) AS names FROM review_feed WHERE line_no = 1)
+SELECT feed_file, CAST(len(names) AS INTEGER) AS column_count,
+       list_sort(list_filter([{_REQUIRED}], lambda c: NOT list_contains(names, c))) AS missing_columns,
+       list_filter(names, lambda n: NOT list_contains([{_STANDARD}], n)) AS extra_columns,
+       names = [{_STANDARD}] AS standard_order
+FROM headers"""
