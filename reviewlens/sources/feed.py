@@ -83,10 +83,13 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("delivered_at",)) ->
     is_blank = F.col("line") == ""
     is_record = ~is_header & ~is_blank
     fields = split_fields(F.col("line"))
+    # The split goes through a one-element explode: filters on the bound
+    # columns are then pushed down only to the generator's output, and the
+    # line is split once instead of once per column a filter touches.
     with_fields = joined.select(
         "feed_file", "line_no", *keep,
         is_header.alias("is_header"), is_blank.alias("is_blank"), is_record.alias("is_record"),
-        F.when(is_record, fields).alias("_fields"),
+        F.explode(F.array(F.when(is_record, fields))).alias("_fields"),
         *[F.col(f"_pos_{c}") for c in SOURCE_COLUMNS],
     )
     bound = [
