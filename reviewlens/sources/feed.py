@@ -31,20 +31,25 @@ FIELD_PATTERN = r'(?<=^|\t)(?:"(?:[^"]|""|"(?![\t"]|$))*+"(?=\t|$)|"[\s\S]*+|[^\
 CLOSED_QUOTED = r'^"(?:[^"]|""|"(?![\t"]|$))*+"$'
 
 
-def split_fields(line: Column) -> Column:
-    """Array of field values of a TSV line; empty fields are null."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+def split_tokens(line: Column) -> Column:
+    """Raw field tokens of a TSV line, quotes still in place."""
+    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+
+
+def token_value(token: Column) -> Column:
+    """Value of one raw token: quotes removed, ``""`` unescaped, empty as null."""
+    inner = token.substr(F.lit(2), F.length(token) - 2)
+    text = (
+        F.when(token.rlike(CLOSED_QUOTED), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(token.startswith('"'), token.substr(F.lit(2), F.length(token)))
+        .otherwise(token)
+    )
+    return F.nullif(text, F.lit(""))
 
-    def value(field: Column) -> Column:
-        inner = field.substr(F.lit(2), F.length(field) - 2)
-        text = (
-            F.when(field.rlike(CLOSED_QUOTED), F.replace(inner, F.lit('""'), F.lit('"')))
-            .when(field.startswith('"'), field.substr(F.lit(2), F.length(field)))
-            .otherwise(field)
-        )
-        return F.nullif(text, F.lit(""))
 
-    return F.transform(raw, value)
+def split_fields(line: Column) -> Column:
+    """Array of field values of a TSV line; empty fields are null."""
+    return F.transform(split_tokens(line), token_value)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -66,6 +71,7 @@ def header_positions(lines: DataFrame) -> DataFrame:
     names = header_names(lines)
     return names.select(
         "feed_file",
+        F.size("names").alias("_header_width"),
         *[F.array_position(F.col("names"), c).cast("int").alias(f"_pos_{c}") for c in SOURCE_COLUMNS],
     )
 
@@ -74,7 +80,8 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("delivered_at",)) ->
     """Every line of ``lines`` with flags and its fields bound by header name.
 
     Columns: feed_file, line_no, ``keep``, is_header, is_blank, is_record,
-    then the 15 source columns (null for header and blank lines).
+    field_count, header_width, unclosed_quote, then the 15 source columns
+    (null for header and blank lines).
     ``lines`` must already be free of exact repeats.
     """
     positions = header_positions(lines)
@@ -82,21 +89,30 @@ def parse_lines(lines: DataFrame, keep: tuple[str, ...] = ("delivered_at",)) ->
     is_header = F.col("line_no") == 1
     is_blank = F.col("line") == ""
     is_record = ~is_header & ~is_blank
-    fields = split_fields(F.col("line"))
     # The split goes through a one-element explode: filters on the bound
     # columns are then pushed down only to the generator's output, and the
     # line is split once instead of once per column a filter touches.
-    with_fields = joined.select(
-        "feed_file", "line_no", *keep,
+    tokenized = joined.select(
+        "feed_file", "line_no", *keep, "_header_width",
         is_header.alias("is_header"), is_blank.alias("is_blank"), is_record.alias("is_record"),
-        F.explode(F.array(F.when(is_record, fields))).alias("_fields"),
+        F.explode(F.array(F.when(is_record, split_tokens(F.col("line"))))).alias("_tokens"),
         *[F.col(f"_pos_{c}") for c in SOURCE_COLUMNS],
     )
+    unclosed = F.exists(F.col("_tokens"), lambda t: t.startswith('"') & ~t.rlike(CLOSED_QUOTED))
+    with_fields = tokenized.select(
+        "*",
+        F.transform(F.col("_tokens"), token_value).alias("_fields"),
+        F.size("_tokens").alias("field_count"),
+        unclosed.alias("unclosed_quote"),
+    )
     bound = [
         F.when(F.col(f"_pos_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))).alias(c)
         for c in SOURCE_COLUMNS
     ]
-    return with_fields.select("feed_file", "line_no", *keep, "is_header", "is_blank", "is_record", *bound)
+    return with_fields.select(
+        "feed_file", "line_no", *keep, "is_header", "is_blank", "is_record",
+        "field_count", F.col("_header_width").alias("header_width"), "unclosed_quote", *bound,
+    )
 
 
 def tsv_scan(lines: DataFrame) -> DataFrame:
