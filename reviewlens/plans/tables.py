@@ -288,3 +288,21 @@ def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = _clean(spark, data_dir, keep=("line_no",))
     return upserts.current_helpfulness_by_rating(clean, read_vote_snapshots(spark, data_dir))
+
+
+# Learned models -----------------------------------------------------------
+
+def sentiment_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the text classifier; the fitted model is saved."""
+    from reviewlens.operators import learning
+
+    reviews = _clean(spark, data_dir, keep=("review_headline", "review_body"))
+    return learning.sentiment_text_classifier(reviews, fresh_folder(spark, "sentiment-model"))
+
+
+def helpfulness_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the helpfulness model; the fitted model is saved."""
+    from reviewlens.operators import learning
+
+    reviews = _clean(spark, data_dir, keep=("review_body",))
+    return learning.helpfulness_predictor(reviews, fresh_folder(spark, "helpfulness-model"))
