@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.functions.parsing import parse_date, parse_int, strict_value
 from reviewlens.functions.sql_text import date_of, half_up, int_of
@@ -123,6 +124,23 @@ def with_sentiment(df: DataFrame) -> DataFrame:
     return df.withColumn("sentiment_label", sentiment(F.col("star_rating")))
 
 
+def required_present(raw: DataFrame) -> DataFrame:
+    """Raw rows whose required fields are present (not null, not empty).
+
+    Implied by validation; stated on the raw columns so the Parquet scan can
+    apply it, and so rows without them skip typing altogether.
+    """
+    present = [
+        F.col(c).isNotNull() & (F.col(c) != "")
+        for c in ("review_id", "product_id", "star_rating", "review_date")
+        if c in raw.columns and isinstance(raw.schema[c].dataType, T.StringType)
+    ]
+    condition = present[0]
+    for more in present[1:]:
+        condition = condition & more
+    return raw.where(condition)
+
+
 def clean_reviews(
     raw: DataFrame, strict: bool = False, scale: int | None = 3, keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -131,7 +149,7 @@ def clean_reviews(
     ``keep`` names raw columns carried along unchanged (empty text as
     null), for reports that need, say, the category or the review body.
     """
-    projected = select_review_columns(raw, REVIEW_COLUMNS, keep)
+    projected = select_review_columns(required_present(raw), REVIEW_COLUMNS, keep)
     cleaned = with_sentiment(
         with_helpfulness(fill_missing_votes(filter_valid(cast_review_types(projected, strict))), scale)
     )

@@ -77,13 +77,14 @@ def write_validated_table(raw: DataFrame, path: str) -> None:
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean rows of a table written by :func:`write_validated_table`."""
-    return spark.read.parquet(path).where(F.col("valid")).select(*CLEAN_COLUMNS)
+    return spark.read.parquet(path).where(F.col("valid").cast("boolean")).select(*CLEAN_COLUMNS)
 
 
 def quality_from_table(spark: SparkSession, path: str) -> DataFrame:
     """raw_count, valid_count and removed_count from the flagged table."""
     flagged = spark.read.parquet(path)
-    return flagged.agg(F.count(F.lit(1)).alias("raw_count"), F.count_if(F.col("valid")).alias("valid_count")).select(
+    valid = F.col("valid").cast("boolean")
+    return flagged.agg(F.count(F.lit(1)).alias("raw_count"), F.count_if(valid).alias("valid_count")).select(
         "raw_count", "valid_count", (F.col("raw_count") - F.col("valid_count")).alias("removed_count")
     )
 
