@@ -19,22 +19,22 @@ DATE_PATTERN = r"^\s*([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?\s*$"
 
 
 def parse_int(text: Column) -> Column:
-    """Integer value of ``text``, or null when it is not a 32-bit integer."""
-    digits = F.regexp_extract(text, INT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    """Integer value of ``text``, or null when it is not a 32-bit integer.
 
-
-def _two_digits(part: Column) -> Column:
-    return F.when(part == "", F.lit("01")).otherwise(F.lpad(part, 2, "0"))
+    The pattern admits only sign-and-digits text; Spark's cast then trims
+    the surrounding white space and returns null outside the 32-bit range.
+    """
+    return F.when(text.rlike(INT_PATTERN), text.try_cast("int"))
 
 
 def parse_date(text: Column) -> Column:
-    """Date value of ``text``, or null when it names no real date."""
-    year = F.regexp_extract(text, DATE_PATTERN, 1)
-    month = F.regexp_extract(text, DATE_PATTERN, 2)
-    day = F.regexp_extract(text, DATE_PATTERN, 3)
-    iso = F.concat_ws("-", year, _two_digits(month), _two_digits(day))
-    return F.when(year != "", iso.try_cast("date"))
+    """Date value of ``text``, or null when it names no real date.
+
+    The pattern admits only ``yyyy``, ``yyyy-m[m]`` and ``yyyy-m[m]-d[d]``;
+    Spark's cast reads exactly these forms (a missing month or day is the
+    first) and returns null for impossible dates such as 2015-02-30.
+    """
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def strict_value(typed: Column, raw: Column, column_name: str) -> Column:
