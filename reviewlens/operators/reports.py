@@ -156,17 +156,16 @@ def sql_verified_summary(spark: SparkSession, name: str = "reviews") -> DataFram
     return spark.sql(VERIFIED_SUMMARY_SQL_TEXT.format(view=name))
 
 
-def head_rating_distribution(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:
-    """Clean rows per rating within the first ``n`` source records."""
-    head = clean_reviews(head_sample(raw, n, order_by))
-    return head.groupBy("star_rating").agg(_count().alias("review_count")).orderBy("star_rating")
+def rating_counts_of_head(head: DataFrame) -> DataFrame:
+    """Clean rows per rating of an already-cut head sample."""
+    return clean_reviews(head).groupBy("star_rating").agg(_count().alias("review_count")).orderBy("star_rating")
 
 
-def head_verified_analysis(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:
-    """Within the first ``n`` records: rows and unrounded means per non-null flag."""
-    head = clean_reviews(head_sample(raw, n, order_by), scale=None)
+def verified_means_of_head(head: DataFrame) -> DataFrame:
+    """Rows and unrounded means per non-null flag of an already-cut head sample."""
+    cleaned = clean_reviews(head, scale=None)
     return (
-        head.where(F.col("verified_purchase").isNotNull())
+        cleaned.where(F.col("verified_purchase").isNotNull())
         .groupBy("verified_purchase")
         .agg(
             _count().alias("review_count"),
@@ -177,6 +176,16 @@ def head_verified_analysis(raw: DataFrame, n: int = 100_000, order_by: str = "li
     )
 
 
+def head_rating_distribution(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:
+    """Clean rows per rating within the first ``n`` source records."""
+    return rating_counts_of_head(head_sample(raw, n, order_by))
+
+
+def head_verified_analysis(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:
+    """Within the first ``n`` records: rows and unrounded means per non-null flag."""
+    return verified_means_of_head(head_sample(raw, n, order_by))
+
+
 # Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
 _POSITIVE = half_up("COUNT(*) FILTER (WHERE star_rating >= 4) / COUNT(*) * 100", 2)
 _RATING = half_up("AVG(star_rating)", 2)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.operators import reports, upserts
+from reviewlens.operators.sampling import head_sample
 from reviewlens.operators.cleaning import clean_reviews
 from reviewlens.plans.workspace import fresh_folder
 from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
@@ -59,11 +60,17 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_head_reports(spark: SparkSession, raw: DataFrame, output_dir: str, n: int = 100_000) -> DataFrame:
-    """Head-sample rating distribution and verified analysis, written as CSV; a manifest."""
+    """Head-sample rating distribution and verified analysis, written as CSV; a manifest.
+
+    The cut-off position is found once; each report then reads the head
+    rows with a narrow filter on the source, which Parquet row-group
+    statistics prune.
+    """
     output_dir = output_dir.rstrip("/")
+    head = head_sample(raw, n)
     built = {
-        "head_rating_distribution": reports.head_rating_distribution(raw, n),
-        "head_verified_analysis": reports.head_verified_analysis(raw, n),
+        "head_rating_distribution": reports.rating_counts_of_head(head),
+        "head_verified_analysis": reports.verified_means_of_head(head),
     }
     manifest = None
     for name, report in built.items():

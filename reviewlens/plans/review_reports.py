@@ -2,7 +2,7 @@
 
 The raw source is read once. Every record is typed and flagged valid or
 not, and the result is written as one Parquet table partitioned by the
-flag and by month, in a folder every executor can reach. The clean table
+flag, in a folder every executor can reach. The clean table
 is the ``valid=true`` partitions; the quality summary comes from counting
 both sides. Writing instead of caching keeps the job restartable -- a lost
 executor costs the tasks it ran, not a recomputation from the raw text --
@@ -60,17 +60,18 @@ def read_source(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_validated_table(raw: DataFrame, path: str) -> None:
-    """Write every raw record typed, flagged ``valid`` and partitioned by (valid, year_month).
+    """Write every raw record typed, flagged ``valid`` and partitioned by the flag.
 
-    Valid records carry the clean columns; a rerun replaces the table.
+    Valid records carry the clean columns; a rerun replaces the table. The
+    rebalance lets adaptive execution size the files evenly.
     """
     typed = cast_review_types(select_review_columns(raw, REVIEW_COLUMNS))
     flagged = with_sentiment(with_helpfulness(fill_missing_votes(typed.withColumn("valid", is_valid()))))
     (
-        flagged.select(*CLEAN_COLUMNS, "valid", F.date_format("review_date", "yyyy-MM").alias("year_month"))
-        .hint("rebalance", "valid", "year_month")
+        flagged.select(*CLEAN_COLUMNS, "valid")
+        .hint("rebalance")
         .write.mode("overwrite")
-        .partitionBy("valid", "year_month")
+        .partitionBy("valid")
         .parquet(path)
     )
 

@@ -117,7 +117,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: In
 
 
 def start_feed_ingest(
-    spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 1, available_now: bool = True
+    spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 16, available_now: bool = True
 ):
     """Start the ingest stream; returns the running ``StreamingQuery``."""
     paths = IngestPaths(output_dir.rstrip("/"))
@@ -134,7 +134,7 @@ def start_feed_ingest(
     return writer.start()
 
 
-def run_feed_ingest(spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 1) -> IngestPaths:
+def run_feed_ingest(spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 16) -> IngestPaths:
     """Ingest every file landed so far and stop; safe to call again later."""
     query = start_feed_ingest(spark, landing_dir, output_dir, max_files_per_trigger, available_now=True)
     query.awaitTermination()
