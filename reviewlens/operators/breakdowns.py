@@ -133,10 +133,8 @@ def whole_years(start: Column, end: Column) -> Column:
 
 def helpfulness_by_review_age(reviews: DataFrame) -> DataFrame:
     """Per whole years before the latest review: rows, mean votes, mean helpfulness."""
-    latest = reviews.agg(F.max("review_date").alias("latest_date"))
-    aged = reviews.crossJoin(F.broadcast(latest)).withColumn(
-        "age_years", whole_years(F.col("review_date"), F.col("latest_date")).cast("int")
-    )
+    latest = reviews.select(F.max("review_date")).scalar()
+    aged = reviews.withColumn("age_years", whole_years(F.col("review_date"), latest).cast("int"))
     return (
         aged.groupBy("age_years")
         .agg(

@@ -10,12 +10,19 @@ from reviewlens.functions.sql_text import half_up
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
 
+# Values longer than this many characters are de-duplicated by digest.
+DIGEST_ABOVE = 64
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Per source column: missing values, exact distinct values, longest value.
 
-    Missing counts come from one narrow aggregate. Distinct values come
-    from the table unpivoted to (column, value) pairs, de-duplicated with
-    map-side partial aggregation, then counted per column.
+    Missing counts and longest values come from one narrow aggregate.
+    Distinct values come from the table unpivoted to (column, value) pairs
+    and de-duplicated with map-side partial aggregation. Values longer than
+    ``DIGEST_ABOVE`` characters (review bodies, titles) travel through the
+    shuffle as their SHA-256 digest, not their text, so the shuffle stays
+    small even for the body column.
     """
     missing = raw.agg(
         *[F.count_if(F.col(c).isNull() | (F.col(c) == "")).alias(c) for c in SOURCE_COLUMNS]
@@ -24,14 +31,23 @@ def column_profile(raw: DataFrame) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing_count")) for c in SOURCE_COLUMNS])
         )
     )
+    lengths = raw.agg(
+        *[F.max(F.length(F.nullif(F.col(c), F.lit("")))).cast("int").alias(c) for c in SOURCE_COLUMNS]
+    ).select(
+        F.inline(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("max_length")) for c in SOURCE_COLUMNS])
+        )
+    )
     pairs = raw.select(*SOURCE_COLUMNS).unpivot([], list(SOURCE_COLUMNS), "column_name", "value")
-    distinct_values = pairs.where(F.col("value").isNotNull() & (F.col("value") != "")).select("column_name", "value").distinct()
-    per_column = distinct_values.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("distinct_count"), F.max(F.length("value")).cast("int").alias("max_length")
+    present = pairs.where(F.col("value").isNotNull() & (F.col("value") != ""))
+    key = F.when(F.length("value") > DIGEST_ABOVE, F.concat(F.lit("#"), F.sha2("value", 256))).otherwise(
+        F.concat(F.lit("="), F.col("value"))
     )
+    distinct_values = present.select("column_name", key.alias("value_key")).distinct()
+    per_column = distinct_values.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     order = F.array_position(F.array(*[F.lit(c) for c in SOURCE_COLUMNS]), F.col("column_name"))
     return (
-        missing.join(per_column, "column_name", "left")
+        missing.join(lengths, "column_name").join(per_column, "column_name", "left")
         .select(
             "column_name",
             "missing_count",
