@@ -122,6 +122,68 @@ def latest_per_key(df: DataFrame, key: str, order: list[Column]) -> DataFrame:
     return df.withColumn("_rank", F.row_number().over(window)).where(F.col("_rank") == 1).drop("_rank")
 
 
+def reviewer_rating_bias(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """How far each frequent reviewer rates from the consensus on the same products.
+
+    consensus_rating is the mean, over the reviewer's rows, of each
+    product's mean rating over all clean rows; rating_bias is the mean of
+    (rating - product mean), so positive values mark generous reviewers.
+    Product means are a table of one row per product joined to the rows;
+    adaptive execution splits the partition of a heavily reviewed product.
+    """
+    product_means = reviews.groupBy("product_id").agg(F.avg("star_rating").alias("product_mean"))
+    rated = reviews.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id", "star_rating")
+    joined = rated.join(product_means, "product_id")
+    return (
+        joined.groupBy("customer_id")
+        .agg(
+            _count().alias("review_count"),
+            F.avg("star_rating").alias("mean_rating"),
+            F.avg("product_mean").alias("consensus"),
+            F.avg(F.col("star_rating") - F.col("product_mean")).alias("bias"),
+        )
+        .where(F.col("review_count") >= min_reviews)
+        .select(
+            "customer_id",
+            "review_count",
+            F.round("mean_rating", 2).alias("average_rating"),
+            F.round("consensus", 2).alias("consensus_rating"),
+            F.round("bias", 3).alias("rating_bias"),
+        )
+    )
+
+
+def product_rating_drift(reviews: DataFrame, min_reviews: int = 20, window_months: int = 12) -> DataFrame:
+    """Mean rating in a product's first and last ``window_months`` of reviews.
+
+    The early window holds rows dated before first_review plus the window,
+    the late window rows dated after last_review minus the window (they
+    overlap for products reviewed over a short span). rating_change is
+    late minus early, from the unrounded means.
+    """
+    spans = (
+        reviews.groupBy("product_id")
+        .agg(_count().alias("review_count"), F.min("review_date").alias("first_review"), F.max("review_date").alias("last_review"))
+        .where(F.col("review_count") >= min_reviews)
+    )
+    joined = reviews.select("product_id", "star_rating", "review_date").join(spans, "product_id")
+    early = F.col("review_date") < F.add_months("first_review", window_months)
+    late = F.col("review_date") > F.add_months("last_review", -window_months)
+    grouped = joined.groupBy("product_id", "review_count", "first_review", "last_review").agg(
+        F.avg(F.when(early, F.col("star_rating"))).alias("early_mean"),
+        F.avg(F.when(late, F.col("star_rating"))).alias("late_mean"),
+    )
+    return grouped.select(
+        "product_id",
+        "review_count",
+        "first_review",
+        "last_review",
+        F.round("early_mean", 2).alias("early_rating"),
+        F.round("late_mean", 2).alias("late_rating"),
+        F.round(F.col("late_mean") - F.col("early_mean"), 2).alias("rating_change"),
+    )
+
+
 # Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
 _RATING = half_up("AVG(star_rating)", 2)
 
@@ -158,3 +220,25 @@ ORDER BY review_count DESC, customer_id ASC LIMIT 20"""
 REPEAT_PRODUCT_REVIEWS_SQL = CLEAN_ROWS_CTE + """
 SELECT customer_id, product_id, CAST(COUNT(DISTINCT review_id) AS BIGINT) AS review_count
 FROM clean WHERE customer_id IS NOT NULL GROUP BY 1, 2 HAVING COUNT(DISTINCT review_id) >= 2"""
+
+REVIEWER_RATING_BIAS_SQL = CLEAN_ROWS_CTE + f""",
+product_means AS (SELECT product_id, AVG(star_rating) AS product_mean FROM clean GROUP BY product_id),
+per_customer AS (
+  SELECT customer_id, COUNT(*) AS n, AVG(star_rating) AS mean_rating, AVG(product_mean) AS consensus,
+         AVG(star_rating - product_mean) AS bias
+  FROM clean JOIN product_means USING (product_id) WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT customer_id, CAST(n AS BIGINT) AS review_count, {half_up("mean_rating", 2)} AS average_rating,
+       {half_up("consensus", 2)} AS consensus_rating, {half_up("bias", 3)} AS rating_bias
+FROM per_customer WHERE n >= 5"""
+PRODUCT_RATING_DRIFT_SQL = CLEAN_ROWS_CTE + f""",
+spans AS (SELECT product_id, COUNT(*) AS n, MIN(review_date) AS first_review, MAX(review_date) AS last_review
+          FROM clean GROUP BY product_id HAVING COUNT(*) >= 20),
+windows AS (
+  SELECT product_id, n, first_review, last_review,
+         AVG(CASE WHEN review_date < first_review + INTERVAL 12 MONTH THEN star_rating END) AS early_mean,
+         AVG(CASE WHEN review_date > last_review - INTERVAL 12 MONTH THEN star_rating END) AS late_mean
+  FROM clean JOIN spans USING (product_id) GROUP BY ALL)
+SELECT product_id, CAST(n AS BIGINT) AS review_count, first_review, last_review,
+       {half_up("early_mean", 2)} AS early_rating, {half_up("late_mean", 2)} AS late_rating,
+       {half_up("late_mean - early_mean", 2)} AS rating_change
+FROM windows"""

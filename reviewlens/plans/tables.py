@@ -224,6 +224,14 @@ def repeat_product_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return entities.repeat_product_reviews(_clean(spark, data_dir))
 
 
+def reviewer_rating_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.reviewer_rating_bias(_clean(spark, data_dir))
+
+
+def product_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return entities.product_rating_drift(_clean(spark, data_dir))
+
+
 # Duplicates ---------------------------------------------------------------
 
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,8 @@ CASES = [
     (tables.customer_activity, entities.CUSTOMER_ACTIVITY_SQL),
     (tables.top_reviewers, entities.TOP_REVIEWERS_SQL),
     (tables.repeat_product_reviews, entities.REPEAT_PRODUCT_REVIEWS_SQL),
+    (tables.reviewer_rating_bias, entities.REVIEWER_RATING_BIAS_SQL),
+    (tables.product_rating_drift, entities.PRODUCT_RATING_DRIFT_SQL),
     (tables.dedup_reviews, duplicates.DEDUP_REVIEWS_SQL),
     (tables.duplicate_summary, duplicates.DUPLICATE_SUMMARY_SQL),
     (tables.conflicting_review_ids, duplicates.CONFLICTING_REVIEW_IDS_SQL),
