@@ -2,7 +2,9 @@
 
 The raw source is read once. Every record is typed and flagged valid or
 not, and the result is written as one Parquet table partitioned by the
-flag, in a folder every executor can reach. The clean table
+flag, in a folder every executor can reach. Six reports come from one
+small rollup of the clean side (see ``reviewlens.operators.rollup``); the
+overview and the top products read the clean side themselves. The clean table
 is the ``valid=true`` partitions; the quality summary comes from counting
 both sides. Writing instead of caching keeps the job restartable -- a lost
 executor costs the tasks it ran, not a recomputation from the raw text --
@@ -16,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import reports
+from reviewlens.operators import reports, rollup
 from reviewlens.operators.cleaning import (
     cast_review_types,
     fill_missing_votes,
@@ -118,16 +120,20 @@ def run_reports(
     write_validated_table(read_source(spark, source), table_dir)
     reviews = read_clean_table(spark, table_dir)
     reports.register_reviews(reviews, view_name)
+    rollup_dir = f"{output_dir}/_rollup"
+    rollup.report_rollup(reviews).write.mode("overwrite").parquet(rollup_dir)
+    sums = spark.read.parquet(rollup_dir)
+    sums.createOrReplaceTempView(f"{view_name}_rollup")
     built = {
         "quality_summary": quality_from_table(spark, table_dir),
         "dataset_overview": reports.dataset_overview(reviews),
-        "rating_distribution": reports.rating_distribution(reviews),
-        "sentiment_summary": reports.sentiment_summary(reviews),
-        "verified_purchase_analysis": reports.verified_purchase_analysis(reviews),
-        "helpfulness_by_rating": reports.helpfulness_by_rating(reviews),
-        "monthly_review_trend": reports.monthly_review_trend(reviews),
+        "rating_distribution": rollup.rating_distribution(sums),
+        "sentiment_summary": rollup.sentiment_summary(sums),
+        "verified_purchase_analysis": rollup.verified_purchase_analysis(sums),
+        "helpfulness_by_rating": rollup.helpfulness_by_rating(sums),
+        "monthly_review_trend": rollup.monthly_review_trend(sums),
         "top_products_sample": reports.top_products(reviews),
-        "sql_verified_summary": reports.sql_verified_summary(spark, view_name),
+        "sql_verified_summary": rollup.sql_verified_summary(spark, f"{view_name}_rollup"),
     }
     written = {}
     for name in ALL_REPORTS:

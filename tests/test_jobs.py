@@ -131,3 +131,24 @@ def test_head_sample_reports_write_two_folders(spark, data_root, scratch):
     assert manifest["head_rating_distribution"] <= 5
     back = spark.read.options(header="true", inferSchema="true").csv(f"{scratch}/head_rating_distribution")
     assert sum(r.review_count for r in back.collect()) <= 1000
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_rollup_reports_equal_direct_reports(spark, data_root, folder):
+    from reviewlens.operators import rollup
+
+    reviews = clean_reviews(read_review_rows(spark, f"{data_root}/{folder}"))
+    sums = rollup.report_rollup(reviews).cache()
+    sums.createOrReplaceTempView("rollup_under_test")
+    reports.register_reviews(reviews, "reviews_under_test")
+    pairs = [
+        (rollup.rating_distribution(sums), reports.rating_distribution(reviews)),
+        (rollup.sentiment_summary(sums), reports.sentiment_summary(reviews)),
+        (rollup.verified_purchase_analysis(sums), reports.verified_purchase_analysis(reviews)),
+        (rollup.helpfulness_by_rating(sums), reports.helpfulness_by_rating(reviews)),
+        (rollup.monthly_review_trend(sums), reports.monthly_review_trend(reviews)),
+        (rollup.sql_verified_summary(spark, "rollup_under_test"), reports.sql_verified_summary(spark, "reviews_under_test")),
+    ]
+    for derived, direct in pairs:
+        assert [(f.name, f.dataType) for f in derived.schema] == [(f.name, f.dataType) for f in direct.schema]
+        assert rows(derived) == rows(direct)
