@@ -66,10 +66,21 @@ def _class_weights(train: DataFrame) -> DataFrame:
     return counts.select("label", (total / (F.lit(float(len(SENTIMENT_LABELS))) * F.col("n"))).alias("weight"))
 
 
+def spread_for_training(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the session runs tasks at once.
+
+    Training passes over its input once per iteration, so an input read as
+    a few large splits is spread over every core first; an input that
+    already has enough partitions is left as it is.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def fit_sentiment_model(reviews_with_text: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit the text classifier on rows outside the held-out bucket; save it if a path is given."""
     data = review_text(reviews_with_text).withColumn("label", _label_index(F.col("sentiment_label")))
-    train = data.where(review_bucket("review_id") != HELD_OUT_BUCKET)
+    train = spread_for_training(data.where(review_bucket("review_id") != HELD_OUT_BUCKET))
     weighted = train.join(F.broadcast(_class_weights(train)), "label")
     model = sentiment_pipeline().fit(weighted)
     if model_path:
@@ -135,7 +146,7 @@ def helpfulness_predictor(reviews_with_body: DataFrame, model_path: str | None =
         featuresCol="features", labelCol="helpfulness_ratio", regParam=0.01, elasticNetParam=0.5, maxIter=50
     )
     model = Pipeline(stages=[assembler, scaler, regression]).fit(
-        voted.where(review_bucket("review_id") != HELD_OUT_BUCKET)
+        spread_for_training(voted.where(review_bucket("review_id") != HELD_OUT_BUCKET))
     )
     if model_path:
         model.write().overwrite().save(model_path)
