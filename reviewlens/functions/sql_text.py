@@ -1,7 +1,7 @@
-"""Pieces of reference SQL (DuckDB dialect) used to check the reports.
+"""Pieces of SQL (DuckDB dialect) that restate the reports, used to check them.
 
-The reference queries restate each report's definition in plain SQL over
-the raw tables, independent of the DataFrame code. DuckDB rounds doubles
+Each report's definition is restated in plain SQL over the raw tables,
+independent of the DataFrame code. DuckDB rounds doubles
 differently from Spark on ties, so rounding goes through the shortest
 decimal text of the double, which is what "half up" means here.
 """

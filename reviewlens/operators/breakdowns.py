@@ -178,7 +178,7 @@ def category_summary(reviews_with_category: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+# The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 _RATING = half_up("AVG(star_rating)", 2)
 _POSITIVE = half_up("COUNT(*) FILTER (WHERE star_rating >= 4) / COUNT(*) * 100", 2)
 _MONTH = "strftime(review_date, '%Y-%m')"

@@ -201,7 +201,7 @@ def malformed_values(raw: DataFrame) -> DataFrame:
     return exploded.select("line_no", "e.column_name", "e.raw_value")
 
 
-# Reference SQL (DuckDB) over the raw table ``review_rows``. The CTEs
+# The same query restated in SQL (DuckDB dialect) over the raw table ``review_rows``. The CTEs
 # ``src`` (empty text as null), ``typed`` and ``clean`` restate the
 # cleaning rules; the report queries elsewhere continue from them.
 

@@ -87,7 +87,7 @@ def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+# The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 _ELEVEN = ", ".join(CLEAN_COLUMNS)
 
 DEDUP_REVIEWS_SQL = CLEAN_ROWS_CTE + f"SELECT DISTINCT {_ELEVEN} FROM clean"

@@ -184,7 +184,7 @@ def product_rating_drift(reviews: DataFrame, min_reviews: int = 20, window_month
     )
 
 
-# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+# The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 _RATING = half_up("AVG(star_rating)", 2)
 
 PRODUCT_SUMMARY_SQL = CLEAN_ROWS_CTE + f"""

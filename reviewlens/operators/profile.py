@@ -81,7 +81,7 @@ def head_sample_bias(head_clean: DataFrame, full_clean: DataFrame) -> DataFrame:
     ).orderBy(F.asc_nulls_first("verified_purchase"))
 
 
-# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+# The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 COLUMN_PROFILE_SQL = " UNION ALL ".join(
     f"""SELECT '{c}' AS column_name,
        CAST(COUNT(*) FILTER (WHERE {c} IS NULL OR {c} = '') AS BIGINT) AS missing_count,

@@ -186,7 +186,7 @@ def head_verified_analysis(raw: DataFrame, n: int = 100_000, order_by: str = "li
     return verified_means_of_head(head_sample(raw, n, order_by))
 
 
-# Reference SQL (DuckDB) over review_rows, continuing the cleaning CTEs.
+# The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 _POSITIVE = half_up("COUNT(*) FILTER (WHERE star_rating >= 4) / COUNT(*) * 100", 2)
 _RATING = half_up("AVG(star_rating)", 2)
 

@@ -81,7 +81,7 @@ def head_sample_ordered(raw: DataFrame, n: int = 100_000, order_by: str | Column
     return _null_empty_text(raw.orderBy(order_by).limit(n))
 
 
-# Reference SQL (DuckDB). Spark's Murmur3 of an ASCII review id, restated
+# The same query restated in SQL (DuckDB dialect). Spark's Murmur3 of an ASCII review id, restated
 # in SQL: little-endian 4-byte words, then each remaining byte as a word
 # of its own, seed 42, finalised with the byte length.
 _M32 = "4294967296"

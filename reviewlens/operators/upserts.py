@@ -136,7 +136,7 @@ def current_helpfulness_by_rating(clean_rows: DataFrame, snapshots: DataFrame, m
     )
 
 
-# Reference SQL (DuckDB) over review_rows and vote_snapshots.
+# The same query restated in SQL (DuckDB dialect) over review_rows and vote_snapshots.
 _CURRENT_VOTES = """,
 base AS (SELECT review_id, arg_max(star_rating, line_no) AS star_rating, arg_max(helpful_votes, line_no) AS b_helpful,
                 arg_max(total_votes, line_no) AS b_total FROM clean GROUP BY review_id),

@@ -135,7 +135,7 @@ def feed_header_check(lines: DataFrame) -> DataFrame:
     ).orderBy("feed_file")
 
 
-# Reference SQL (DuckDB) over review_feed.
+# The same query restated in SQL (DuckDB dialect) over review_feed.
 _REQUIRED = ", ".join(f"'{c}'" for c in REVIEW_COLUMNS)
 _STANDARD = ", ".join(f"'{c}'" for c in SOURCE_COLUMNS)
 FEED_HEADER_CHECK_SQL = f"""

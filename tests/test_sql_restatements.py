@@ -1,4 +1,4 @@
-"""Every exact report against its reference SQL, run in DuckDB over the same tables."""
+"""Every exact report against its SQL restatement, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[fn.__name__ for fn, _ in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_sql_restatement(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     columns, expected = duckdb_rows(data_dir, sql)
     result = query(spark, data_dir)
