@@ -101,7 +101,7 @@ LENGTH_BUCKETS: tuple[tuple[str, int], ...] = (
 
 def word_count(text: Column) -> Column:
     """Maximal runs of non-white-space characters; 0 for null or empty text."""
-    return F.coalesce(F.size(F.regexp_extract_all(text, F.lit(r"\S+"), 0)), F.lit(0))
+    return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0))
 
 
 def length_bucket(words: Column) -> Column:
