@@ -6,8 +6,9 @@ in its state store, checkpointed with the query, so a restart resumes
 from the last committed batch. The monthly trend, rating counts and
 verified summary keep every group open -- a review dated years before its
 delivery still updates its month -- and rewrite their small result table
-on every trigger. The daily count closes each day once the stream's
-watermark has passed it and appends it to its result table once.
+on every trigger. The daily count has a lateness bound: it closes each
+day once the stream's watermark has passed it and appends it to its
+result table once.
 """
 
 from __future__ import annotations
@@ -75,14 +76,20 @@ def run_running_report(
     return spark.read.parquet(result_dir)
 
 
-def daily_counts(records: DataFrame, lateness: str = "30 days") -> DataFrame:
+def daily_counts(records: DataFrame, lateness_days: int = 30) -> DataFrame:
     """Reviews per review day; a day closes when the watermark passes it.
 
-    The event time is the day's start; grouping on it (rather than on a
-    1-day window) keeps days aligned in any session time zone.
+    A record dated more than ``lateness_days`` before its own delivery is
+    past the lateness bound and is left out. With deliveries arriving in
+    order this is stricter than the watermark (the latest review date seen
+    minus the same bound), so no record can reach a day that has already
+    been closed and written, and the output does not depend on how records
+    are grouped into batches. The event time is the day's start; grouping
+    on it keeps days aligned in any session time zone.
     """
-    stamped = records.withColumn("review_ts", F.col("review_date").cast("timestamp")).withWatermark(
-        "review_ts", lateness
+    in_bound = records.where(F.col("review_date") >= F.date_sub(F.to_date("delivered_at"), lateness_days))
+    stamped = in_bound.withColumn("review_ts", F.col("review_date").cast("timestamp")).withWatermark(
+        "review_ts", f"{lateness_days} days"
     )
     return stamped.groupBy("review_ts").agg(F.count(F.lit(1)).alias("review_count")).select(
         F.to_date("review_ts").alias("review_day"), "review_count"
@@ -90,21 +97,17 @@ def daily_counts(records: DataFrame, lateness: str = "30 days") -> DataFrame:
 
 
 def run_daily_counts(
-    spark: SparkSession, paths: IngestPaths, result_dir: str, checkpoint_dir: str, lateness: str = "30 days",
+    spark: SparkSession, paths: IngestPaths, result_dir: str, checkpoint_dir: str, lateness_days: int = 30,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Append closed days to ``result_dir``; the days closed so far.
-
-    Records older than the watermark when they arrive are past the lateness
-    bound and do not reopen a closed day.
-    """
+    """Append closed days to ``result_dir``; the days closed so far."""
     records = (
         spark.readStream.schema(clean_record_schema())
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(paths.clean)
     )
     query = (
-        daily_counts(records, lateness)
+        daily_counts(records, lateness_days)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", result_dir)
