@@ -2,9 +2,10 @@
 
 The raw source is read once. Every record is typed and flagged valid or
 not, and the result is written as one Parquet table partitioned by the
-flag, in a folder every executor can reach. Six reports come from one
+flag, in a folder every executor can reach. Five reports come from one
 small rollup of the clean side (see ``reviewlens.operators.rollup``); the
-overview and the top products read the clean side themselves. The clean table
+overview and the top products read the clean side themselves, and the SQL
+summary is answered in SQL over the clean side registered as a view. The clean table
 is the ``valid=true`` partitions; the quality summary comes from counting
 both sides. Writing instead of caching keeps the job restartable -- a lost
 executor costs the tasks it ran, not a recomputation from the raw text --
@@ -123,7 +124,6 @@ def run_reports(
     rollup_dir = f"{output_dir}/_rollup"
     rollup.report_rollup(reviews).write.mode("overwrite").parquet(rollup_dir)
     sums = spark.read.parquet(rollup_dir)
-    sums.createOrReplaceTempView(f"{view_name}_rollup")
     built = {
         "quality_summary": quality_from_table(spark, table_dir),
         "dataset_overview": reports.dataset_overview(reviews),
@@ -133,7 +133,7 @@ def run_reports(
         "helpfulness_by_rating": rollup.helpfulness_by_rating(sums),
         "monthly_review_trend": rollup.monthly_review_trend(sums),
         "top_products_sample": reports.top_products(reviews),
-        "sql_verified_summary": rollup.sql_verified_summary(spark, f"{view_name}_rollup"),
+        "sql_verified_summary": reports.sql_verified_summary(spark, view_name),
     }
     written = {}
     for name in ALL_REPORTS:
