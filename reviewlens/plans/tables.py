@@ -282,6 +282,13 @@ def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _feed_file_quality(read_review_feed(spark, data_dir))
 
 
+def feed_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reviewlens.operators.feed_quality import feed_late_reviews as late
+    from reviewlens.plans.persisted import clean_feed_records
+
+    return late(clean_feed_records(read_review_feed(spark, data_dir)))
+
+
 # Votes and versions -------------------------------------------------------
 
 def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def run_running_report(
     return spark.read.parquet(result_dir)
 
 
-def daily_counts(records: DataFrame, lateness_days: int = 30) -> DataFrame:
+def daily_counts(records: DataFrame, lateness_days: int = 180) -> DataFrame:
     """Reviews per review day; a day closes when the watermark passes it.
 
     A record dated more than ``lateness_days`` before its own delivery is
@@ -97,7 +97,7 @@ def daily_counts(records: DataFrame, lateness_days: int = 30) -> DataFrame:
 
 
 def run_daily_counts(
-    spark: SparkSession, paths: IngestPaths, result_dir: str, checkpoint_dir: str, lateness_days: int = 30,
+    spark: SparkSession, paths: IngestPaths, result_dir: str, checkpoint_dir: str, lateness_days: int = 180,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Append closed days to ``result_dir``; the days closed so far."""

@@ -137,3 +137,19 @@ def test_clean_records_keep_repeated_lines_within_a_file(crafted):
     assert sorted((r.feed_file, r.line_no) for r in clean) == [
         ("a.tsv", 2), ("a.tsv", 4), ("a.tsv", 7), ("a.tsv", 8), ("b.tsv", 2)
     ]
+
+
+def test_late_reviews_match_plain_count(spark, data_root):
+    from reviewlens.operators.feed_quality import feed_late_reviews
+
+    lines = spark.read.parquet(f"{data_root}/sf0.1/review_feed.parquet")
+    clean = clean_feed_records(lines)
+    expected = {}
+    for r in clean.collect():
+        age = (r.delivered_at.date() - r.review_date).days
+        e = expected.setdefault(r.feed_file, [0, 0, 0, 0])
+        e[0] += 1
+        for i, days in enumerate((30, 180, 365)):
+            e[i + 1] += age > days
+    got = {r.feed_file: [r.record_count, r.late_30_days, r.late_180_days, r.late_365_days] for r in feed_late_reviews(clean).collect()}
+    assert got == expected
