@@ -10,12 +10,22 @@ checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reviewlens.operators import approximate, breakdowns, cleaning, duplicates, entities, reports, sampling, upserts
-from reviewlens.operators.feed_quality import feed_file_quality as _feed_file_quality
+from reviewlens.operators import (
+    approximate,
+    breakdowns,
+    cleaning,
+    duplicates,
+    entities,
+    feed_quality,
+    learning,
+    profile,
+    reports,
+    sampling,
+    upserts,
+)
+from reviewlens.plans.persisted import clean_feed_records
 from reviewlens.plans.workspace import fresh_folder
-from reviewlens.schema import REVIEW_COLUMNS
 from reviewlens.sources import feed
 from reviewlens.sources.tables import read_review_feed, read_review_rows, read_vote_snapshots
 
@@ -71,9 +81,7 @@ def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reviewlens.operators.profile import column_profile as profile
-
-    return profile(read_review_rows(spark, data_dir))
+    return profile.column_profile(read_review_rows(spark, data_dir))
 
 
 # Samples ------------------------------------------------------------------
@@ -142,10 +150,9 @@ def head_verified_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def head_sample_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reviewlens.operators.profile import head_sample_bias as bias
-
     raw = read_review_rows(spark, data_dir)
-    return bias(cleaning.clean_reviews(sampling.head_sample(raw, 100_000, "line_no")), cleaning.clean_reviews(raw))
+    head = cleaning.clean_reviews(sampling.head_sample(raw, 100_000, "line_no"))
+    return profile.head_sample_bias(head, cleaning.clean_reviews(raw))
 
 
 # Breakdowns ---------------------------------------------------------------
@@ -279,14 +286,11 @@ def feed_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _feed_file_quality(read_review_feed(spark, data_dir))
+    return feed_quality.feed_file_quality(read_review_feed(spark, data_dir))
 
 
 def feed_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    from reviewlens.operators.feed_quality import feed_late_reviews as late
-    from reviewlens.plans.persisted import clean_feed_records
-
-    return late(clean_feed_records(read_review_feed(spark, data_dir)))
+    return feed_quality.feed_late_reviews(clean_feed_records(read_review_feed(spark, data_dir)))
 
 
 # Votes and versions -------------------------------------------------------
@@ -309,15 +313,11 @@ def current_helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFra
 
 def sentiment_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the text classifier; the fitted model is saved."""
-    from reviewlens.operators import learning
-
     reviews = _clean(spark, data_dir, keep=("review_headline", "review_body"))
     return learning.sentiment_text_classifier(reviews, fresh_folder(spark, "sentiment-model"))
 
 
 def helpfulness_predictor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out predictions of the helpfulness model; the fitted model is saved."""
-    from reviewlens.operators import learning
-
     reviews = _clean(spark, data_dir, keep=("review_body",))
     return learning.helpfulness_predictor(reviews, fresh_folder(spark, "helpfulness-model"))

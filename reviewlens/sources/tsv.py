@@ -63,8 +63,7 @@ def write_reviews_tsv(df: DataFrame, path: str) -> None:
     """Write review records as TSV with a header (the source's own dialect)."""
     (
         df.write.mode("overwrite")
-        .options(**{k: v for k, v in TSV_OPTIONS.items() if k in ("header", "sep", "quote", "escape", "encoding")})
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+        .options(header="true", sep="\t", quote='"', escape='"', encoding="UTF-8")
+        .options(ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
         .csv(path)
     )

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.operators.cleaning import (
     cast_review_types,
@@ -33,7 +34,7 @@ from reviewlens.operators.cleaning import (
     with_helpfulness,
     with_sentiment,
 )
-from reviewlens.schema import CLEAN_COLUMNS, FEED_SCHEMA, REVIEW_COLUMNS
+from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA, REVIEW_COLUMNS
 from reviewlens.sources.feed import distinct_lines, parse_lines
 
 FEED_KEYS = ("feed_file", "line_no", "delivered_at")
@@ -153,11 +154,8 @@ def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.parquet(paths.quarantine).drop("batch_id")
 
 
-def clean_record_schema():
-    from pyspark.sql import types as T
-
-    from reviewlens.schema import CLEAN_SCHEMA
-
+def clean_record_schema() -> T.StructType:
+    """Schema of clean feed records: feed keys, then the clean columns."""
     return T.StructType(
         [
             T.StructField("feed_file", T.StringType(), True),

@@ -11,7 +11,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import Row
 
 from reviewlens.operators import cleaning, reports
 from reviewlens.sources.tsv import read_reviews
