@@ -176,6 +176,46 @@ def verified_means_of_head(head: DataFrame) -> DataFrame:
     )
 
 
+def head_rollup(head: DataFrame) -> DataFrame:
+    """Per (rating, verified flag) of the cleaned head sample: rows and the sums behind its means.
+
+    Its size is bounded by ratings times flags, so both head reports can be
+    derived from it after a single pass over the sample.
+    """
+    cleaned = clean_reviews(head, scale=None)
+    return cleaned.groupBy("star_rating", "verified_purchase").agg(
+        _count().alias("n"),
+        F.sum(F.col("star_rating").cast("long")).alias("rating_sum"),
+        F.count("helpfulness_ratio").alias("ratio_n"),
+        F.sum("helpfulness_ratio").alias("ratio_sum"),
+    )
+
+
+def rating_counts_from_head_rollup(rollup: DataFrame) -> DataFrame:
+    """The head rating distribution from :func:`head_rollup`."""
+    return rollup.groupBy("star_rating").agg(F.sum("n").alias("review_count")).orderBy("star_rating")
+
+
+def verified_means_from_head_rollup(rollup: DataFrame) -> DataFrame:
+    """The head verified analysis (unrounded means) from :func:`head_rollup`."""
+    grouped = (
+        rollup.where(F.col("verified_purchase").isNotNull())
+        .groupBy("verified_purchase")
+        .agg(
+            F.sum("n").alias("review_count"),
+            F.sum("rating_sum").alias("rating_sum"),
+            F.sum("ratio_n").alias("ratio_n"),
+            F.sum("ratio_sum").alias("ratio_sum"),
+        )
+    )
+    return grouped.select(
+        "verified_purchase",
+        "review_count",
+        (F.col("rating_sum") / F.col("review_count")).alias("average_rating"),
+        F.when(F.col("ratio_n") > 0, F.col("ratio_sum") / F.col("ratio_n")).alias("average_helpfulness"),
+    ).orderBy("verified_purchase")
+
+
 def head_rating_distribution(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:
     """Clean rows per rating within the first ``n`` source records."""
     return rating_counts_of_head(head_sample(raw, n, order_by))

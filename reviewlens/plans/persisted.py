@@ -62,23 +62,27 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_head_reports(spark: SparkSession, raw: DataFrame, output_dir: str, n: int = 100_000) -> DataFrame:
     """Head-sample rating distribution and verified analysis, written as CSV; a manifest.
 
-    The cut-off position is found once; each report then reads the head
-    rows with a narrow filter on the source, which Parquet row-group
-    statistics prune.
+    The cut-off position is found once and the head rows are read with a
+    narrow filter. One pass over them builds a rollup per (rating, flag),
+    at most a few dozen rows whatever the source size, which is kept in
+    memory while both reports and the manifest are derived from it.
     """
+    from pyspark import StorageLevel
+
     output_dir = output_dir.rstrip("/")
-    head = head_sample(raw, n)
+    rollup = reports.head_rollup(head_sample(raw, n)).persist(StorageLevel.MEMORY_AND_DISK)
     built = {
-        "head_rating_distribution": reports.rating_counts_of_head(head),
-        "head_verified_analysis": reports.verified_means_of_head(head),
+        "head_rating_distribution": reports.rating_counts_from_head_rollup(rollup),
+        "head_verified_analysis": reports.verified_means_from_head_rollup(rollup),
     }
-    manifest = None
+    counts = []
     for name, report in built.items():
         write_report(report, f"{output_dir}/{name}")
-        back = spark.read.schema(report.schema).options(header="true").csv(f"{output_dir}/{name}")
-        counted = back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-        manifest = counted if manifest is None else manifest.unionByName(counted)
-    return manifest
+        counts.append(report.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
+    manifest = counts[0].unionByName(counts[1])
+    rows = manifest.collect()
+    rollup.unpersist()
+    return spark.createDataFrame(rows, manifest.schema)
 
 
 def head_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:

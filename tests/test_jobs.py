@@ -124,13 +124,18 @@ def test_vote_upsert_ignores_order_and_repeats(spark, data_root):
     assert_same_rows(rows(upserts.vote_snapshot_upsert(clean_rows, shuffled)), once)
 
 
-def test_head_sample_reports_write_two_folders(spark, data_root, scratch):
-    raw = read_review_rows(spark, f"{data_root}/sf0.01")
-    manifest = dict(rows(persisted.run_head_reports(spark, raw, scratch, n=1000)))
-    assert set(manifest) == {"head_rating_distribution", "head_verified_analysis"}
-    assert manifest["head_rating_distribution"] <= 5
-    back = spark.read.options(header="true", inferSchema="true").csv(f"{scratch}/head_rating_distribution")
-    assert sum(r.review_count for r in back.collect()) <= 1000
+@pytest.mark.parametrize("n", [1000, 100_000])
+def test_head_sample_reports_equal_the_direct_reports(spark, data_root, scratch, n):
+    raw = read_review_rows(spark, f"{data_root}/odd")
+    manifest = dict(rows(persisted.run_head_reports(spark, raw, scratch, n=n)))
+    assert list(manifest) == ["head_rating_distribution", "head_verified_analysis"]
+    for name, direct in (
+        ("head_rating_distribution", reports.head_rating_distribution(raw, n)),
+        ("head_verified_analysis", reports.head_verified_analysis(raw, n)),
+    ):
+        back = spark.read.schema(direct.schema).options(header="true").csv(f"{scratch}/{name}")
+        assert_same_rows(rows(back), rows(direct), places=12)
+        assert manifest[name] == direct.count()
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
