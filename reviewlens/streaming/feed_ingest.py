@@ -14,13 +14,15 @@ folder hands each micro-batch to :func:`ingest_batch`, which
 Progress lives in the stream's checkpoint, so a restart neither loses nor
 repeats a file. A batch that is replayed after a failure finds its own
 commit marker and writes nothing twice; downstream streams that read the
-clean folder therefore see each record once.
+clean folder therefore see each record once. The files table is written
+last, so it marks a batch as done.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,11 +66,17 @@ class IngestPaths:
         return f"{self.root}/_checkpoint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _readable(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a committed Parquet table.
+
+    Spark moves a job's files into the target folder only when the job
+    commits, so a folder left by a failed attempt has no readable files.
+    """
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def parse_anomalies() -> F.Column:
@@ -104,10 +112,10 @@ def split_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Process one micro-batch of landed feed lines (see module docstring)."""
     marker = f"{paths.files}/batch_id={batch_id}"
-    if _exists(spark, f"{marker}/_SUCCESS"):
+    if _readable(spark, marker):
         return
     lines = distinct_lines(batch)
-    if _exists(spark, paths.files):
+    if _readable(spark, paths.files):
         taken = spark.read.parquet(paths.files).where(F.col("batch_id") < batch_id).select("feed_file").distinct()
         lines = lines.join(taken, "feed_file", "left_anti")
     clean, rejected = split_records(lines)
@@ -144,7 +152,7 @@ def run_feed_ingest(spark: SparkSession, landing_dir: str, output_dir: str, max_
 
 def read_clean_records(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """All clean records ingested so far."""
-    if not _exists(spark, paths.clean):
+    if not _readable(spark, paths.clean):
         return spark.createDataFrame([], clean_record_schema())
     return spark.read.schema(clean_record_schema()).parquet(paths.clean).select(*CLEAN_RECORD_COLUMNS)
 
