@@ -15,22 +15,24 @@ from reviewlens.sources.feed import distinct_lines, parse_lines
 from reviewlens.sources.tables import read_review_feed, read_review_rows
 
 
-def write_clean_table(reviews: DataFrame, path: str) -> None:
-    """Write clean reviews as Parquet partitioned by month (yyyy-MM); a rerun replaces it.
+def month_partitioned(reviews: DataFrame) -> DataFrame:
+    """Clean reviews with their year_month, laid out for a month-partitioned write.
 
-    Rows are shuffled by month so each month's partition is written by few
-    tasks; with adaptive execution a heavy month is split across several.
+    The rebalance hint lets adaptive execution split a heavy month across
+    several writer tasks and merge small ones, so file sizes stay even.
     """
-    (
+    return (
         reviews.select(*CLEAN_COLUMNS)
         .withColumn("year_month", F.date_format("review_date", "yyyy-MM"))
         .hint("rebalance", "year_month")
-        .write.mode("overwrite")
-        .partitionBy("year_month")
-        .parquet(path)
     )
 
 
+def write_clean_table(reviews: DataFrame, path: str) -> None:
+    """Write clean reviews as Parquet partitioned by month (yyyy-MM); a rerun replaces it."""
+    month_partitioned(reviews).write.mode("overwrite").partitionBy("year_month").parquet(path)
+
+
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:
     """Rows stored in each month partition of a clean table."""
     return (
