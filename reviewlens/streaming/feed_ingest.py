@@ -37,6 +37,7 @@ from reviewlens.operators.cleaning import (
     with_sentiment,
 )
 from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, FEED_SCHEMA, REVIEW_COLUMNS
+from reviewlens.sources.deliveries import located_lines, number_lines, positioned_lines
 from reviewlens.sources.feed import distinct_lines, parse_lines
 
 FEED_KEYS = ("feed_file", "line_no", "delivered_at")
@@ -126,26 +127,46 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: In
 
 
 def start_feed_ingest(
-    spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 16, available_now: bool = True
+    spark: SparkSession,
+    landing_dir: str,
+    output_dir: str,
+    max_files_per_trigger: int = 16,
+    available_now: bool = True,
+    landing_format: str = "lines",
 ):
-    """Start the ingest stream; returns the running ``StreamingQuery``."""
+    """Start the ingest stream; returns the running ``StreamingQuery``.
+
+    ``landing_format`` is ``"lines"`` for Parquet files of feed lines, or
+    ``"tsv"`` for the delivered tab-separated files themselves, numbered by
+    line as they are read (a micro-batch always holds whole files).
+    """
     paths = IngestPaths(output_dir.rstrip("/"))
-    stream = (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landing_dir)
-    )
-    writer = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, paths))
-        .option("checkpointLocation", paths.checkpoint)
-    )
+    if landing_format == "tsv":
+        stream = located_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing_dir))
+
+        def process(df: DataFrame, batch_id: int) -> None:
+            ingest_batch(spark, number_lines(positioned_lines(df)), batch_id, paths)
+    elif landing_format == "lines":
+        stream = (
+            spark.readStream.schema(FEED_SCHEMA)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(landing_dir)
+        )
+
+        def process(df: DataFrame, batch_id: int) -> None:
+            ingest_batch(spark, df, batch_id, paths)
+    else:
+        raise ValueError(f"unknown landing format: {landing_format}")
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def run_feed_ingest(spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 16) -> IngestPaths:
+def run_feed_ingest(
+    spark: SparkSession, landing_dir: str, output_dir: str, max_files_per_trigger: int = 16, landing_format: str = "lines"
+) -> IngestPaths:
     """Ingest every file landed so far and stop; safe to call again later."""
-    query = start_feed_ingest(spark, landing_dir, output_dir, max_files_per_trigger, available_now=True)
+    query = start_feed_ingest(spark, landing_dir, output_dir, max_files_per_trigger, True, landing_format)
     query.awaitTermination()
     return IngestPaths(output_dir.rstrip("/"))
 

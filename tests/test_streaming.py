@@ -102,3 +102,17 @@ def test_running_reports_and_daily_counts(spark, landing):
     # Latest review day seen is 2015-10-10, so days before 2015-09-25 are closed;
     # the 2012 review is far past the bound of its delivery and never counted.
     assert closed == {dt.date(2015, 9, 20): 1}
+
+
+def test_tsv_deliveries_stream_like_line_tables(spark, tmp_path):
+    # Invented deliveries written as the TSV files themselves.
+    landing = tmp_path / "tsv"
+    os.makedirs(landing)
+    for lines in DELIVERIES:
+        with open(landing / lines[0][0], "w", encoding="utf-8") as out:
+            out.write("\n".join(line for _, _, _, line in lines) + "\n")
+    paths = run_feed_ingest(spark, str(landing), str(tmp_path / "out"), landing_format="tsv")
+    clean = read_clean_records(spark, paths)
+    everything = spark.createDataFrame([line for d in DELIVERIES for line in d], FEED_SCHEMA)
+    expected = clean_feed_records(everything)
+    assert rows(clean.drop("delivered_at")) == rows(expected.select(*clean.columns).drop("delivered_at"))
