@@ -120,8 +120,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: In
         taken = spark.read.parquet(paths.files).where(F.col("batch_id") < batch_id).select("feed_file").distinct()
         lines = lines.join(taken, "feed_file", "left_anti")
     clean, rejected = split_records(lines)
-    clean.write.mode("overwrite").parquet(f"{paths.clean}/batch_id={batch_id}")
-    rejected.write.mode("overwrite").parquet(f"{paths.quarantine}/batch_id={batch_id}")
+    # A replay after a failure keeps whatever that batch already committed
+    # (its content is the same) and only writes what is missing.
+    for table, folder in ((clean, paths.clean), (rejected, paths.quarantine)):
+        target = f"{folder}/batch_id={batch_id}"
+        if not _readable(spark, target):
+            table.write.mode("overwrite").parquet(target)
     files = lines.groupBy("feed_file").agg(F.min("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines"))
     files.write.mode("overwrite").parquet(marker)
 
