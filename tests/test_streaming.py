@@ -116,3 +116,19 @@ def test_tsv_deliveries_stream_like_line_tables(spark, tmp_path):
     everything = spark.createDataFrame([line for d in DELIVERIES for line in d], FEED_SCHEMA)
     expected = clean_feed_records(everything)
     assert rows(clean.drop("delivered_at")) == rows(expected.select(*clean.columns).drop("delivered_at"))
+
+
+def test_batch_replayed_after_a_partial_commit(spark, tmp_path):
+    from reviewlens.sources.feed import distinct_lines
+    from reviewlens.streaming.feed_ingest import split_records
+
+    paths = IngestPaths(str(tmp_path / "out"))
+    batch = spark.createDataFrame(DELIVERIES[0], FEED_SCHEMA)
+    clean, _ = split_records(distinct_lines(batch))
+    # The first attempt committed its clean records, then died before the rest.
+    clean.write.parquet(f"{paths.clean}/batch_id=0")
+    ingest_batch(spark, batch, 0, paths)
+    assert read_clean_records(spark, paths).count() == 2
+    assert read_quarantine(spark, paths).count() == 1
+    ingest_batch(spark, batch, 0, paths)
+    assert read_clean_records(spark, paths).count() == 2
