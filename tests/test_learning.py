@@ -53,3 +53,16 @@ def test_helpfulness_predictor_scores_voted_held_out_rows(reviews):
     voted = learning.held_out(reviews).where(F.col("helpfulness_ratio").isNotNull()).count()
     assert predictions.count() == voted
     assert predictions.where(F.col("predicted_helpfulness").isNull()).count() == 0
+
+
+def test_helpfulness_predictor_is_no_worse_than_the_training_mean(reviews):
+    predictions = learning.helpfulness_predictor(reviews)
+    voted = reviews.where(F.col("helpfulness_ratio").isNotNull())
+    train_mean = voted.where(learning.review_bucket("review_id") != learning.HELD_OUT_BUCKET).agg(
+        F.avg("helpfulness_ratio")
+    ).first()[0]
+    errors = predictions.agg(
+        F.sqrt(F.avg((F.col("predicted_helpfulness") - F.col("helpfulness_ratio")) ** 2)).alias("model"),
+        F.sqrt(F.avg((F.lit(train_mean) - F.col("helpfulness_ratio")) ** 2)).alias("mean"),
+    ).first()
+    assert errors.model <= 1.05 * errors.mean
