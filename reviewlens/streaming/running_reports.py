@@ -6,16 +6,17 @@ in its state store, checkpointed with the query, so a restart resumes
 from the last committed batch. The monthly trend, rating counts and
 verified summary keep every group open -- a review dated years before its
 delivery still updates its month -- and rewrite their small result table
-on every trigger. The daily count has a lateness bound: it closes each
-day once the stream's watermark has passed it and appends it to its
-result table once.
+on every trigger. The daily count has a lateness bound: records dated
+more than the bound before their delivery are left out, and a day is
+closed -- its count final -- once the latest review day seen is more than
+the bound past it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stats import mean_of_ratios, rounded_mean
@@ -77,30 +78,36 @@ def run_running_report(
 
 
 def daily_counts(records: DataFrame, lateness_days: int = 180) -> DataFrame:
-    """Reviews per review day; a day closes when the watermark passes it.
+    """Reviews per review day, among records within the lateness bound.
 
     A record dated more than ``lateness_days`` before its own delivery is
-    past the lateness bound and is left out. With deliveries arriving in
-    order this is stricter than the watermark (the latest review date seen
-    minus the same bound), so no record can reach a day that has already
-    been closed and written, and the output does not depend on how records
-    are grouped into batches. The event time is the day's start; grouping
-    on it keeps days aligned in any session time zone.
+    past the bound and left out, so once the stream has moved more than the
+    bound past a day, no later record can change that day's count. The
+    state is one row per calendar day.
     """
     in_bound = records.where(F.col("review_date") >= F.date_sub(F.to_date("delivered_at"), lateness_days))
-    stamped = in_bound.withColumn("review_ts", F.col("review_date").cast("timestamp")).withWatermark(
-        "review_ts", f"{lateness_days} days"
-    )
-    return stamped.groupBy("review_ts").agg(F.count(F.lit(1)).alias("review_count")).select(
-        F.to_date("review_ts").alias("review_day"), "review_count"
-    )
+    return in_bound.groupBy(F.col("review_date").alias("review_day")).agg(F.count(F.lit(1)).alias("review_count"))
+
+
+def with_closed_days(days: DataFrame, lateness_days: int = 180) -> DataFrame:
+    """Mark the days the stream has moved past: more than the bound before the latest day seen."""
+    latest = F.max("review_day").over(Window.partitionBy())
+    return days.withColumn("closed", F.col("review_day") < F.date_sub(latest, lateness_days))
 
 
 def run_daily_counts(
     spark: SparkSession, paths: IngestPaths, result_dir: str, checkpoint_dir: str, lateness_days: int = 180,
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Append closed days to ``result_dir``; the days closed so far."""
+    """Bring the daily counts up to date; every day so far with its count and whether it is closed.
+
+    Each trigger rewrites the result (one row per day, a few thousand rows
+    for decades of reviews) with the closed flag as of that trigger.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with_closed_days(batch, lateness_days).write.mode("overwrite").parquet(result_dir)
+
     records = (
         spark.readStream.schema(clean_record_schema())
         .option("maxFilesPerTrigger", max_files_per_trigger)
@@ -108,9 +115,8 @@ def run_daily_counts(
     )
     query = (
         daily_counts(records, lateness_days)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", result_dir)
+        .writeStream.outputMode("complete")
+        .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -98,10 +98,15 @@ def test_running_reports_and_daily_counts(spark, landing):
     )
     assert_same_rows([tuple(r) for r in trend.collect()], [tuple(r) for r in reports.monthly_review_trend(clean).collect()])
     days = running_reports.run_daily_counts(spark, paths, str(landing / "days"), str(landing / "days_ckpt"), 15)
-    closed = {r.review_day: r.review_count for r in days.collect()}
-    # Latest review day seen is 2015-10-10, so days before 2015-09-25 are closed;
+    got = {r.review_day: (r.review_count, r.closed) for r in days.collect()}
+    # The latest review day seen is 2015-10-10, so days before 2015-09-25 are closed;
     # the 2012 review is far past the bound of its delivery and never counted.
-    assert closed == {dt.date(2015, 9, 20): 1}
+    assert got == {
+        dt.date(2015, 9, 20): (1, True),
+        dt.date(2015, 9, 28): (1, False),
+        dt.date(2015, 10, 2): (1, False),
+        dt.date(2015, 10, 10): (2, False),
+    }
 
 
 def test_tsv_deliveries_stream_like_line_tables(spark, tmp_path):
