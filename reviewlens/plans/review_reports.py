@@ -28,6 +28,7 @@ from reviewlens.operators.cleaning import (
     with_helpfulness,
     with_sentiment,
 )
+from reviewlens.plans.persisted import run_head_reports
 from reviewlens.plans.workspace import fresh_folder
 from reviewlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS, SOURCE_COLUMNS
 from reviewlens.sources.csv_sink import write_report
@@ -109,12 +110,16 @@ def run_reports(
     output_dir: str,
     table_dir: str | None = None,
     view_name: str = "clean_reviews",
+    head_n: int | None = None,
 ) -> ReportRun:
     """Run the batch job over ``source`` and write the reports to ``output_dir``.
 
     Each report goes to ``output_dir/<report>`` as CSV with a header, rows
     in report order; a rerun replaces the folders. The typed table goes to
-    ``table_dir`` (default ``output_dir/_validated``).
+    ``table_dir`` (default ``output_dir/_validated``). With ``head_n``, the
+    head-sample rating distribution and verified analysis of the first
+    ``head_n`` source records (which needs a ``line_no`` column) are
+    written too and listed in the manifest.
     """
     output_dir = output_dir.rstrip("/")
     table_dir = table_dir or f"{output_dir}/_validated"
@@ -143,6 +148,9 @@ def run_reports(
     for name in ALL_REPORTS:
         counted = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         manifest = counted if manifest is None else manifest.unionByName(counted)
+    if head_n is not None:
+        raw = spark.read.parquet(source) if source.rstrip("/").endswith(".parquet") else read_source(spark, source)
+        manifest = manifest.unionByName(run_head_reports(spark, raw, output_dir, head_n))
     return ReportRun(manifest, written["quality_summary"], written["dataset_overview"], written["sql_verified_summary"])
 
 

@@ -157,3 +157,10 @@ def test_rollup_reports_equal_direct_reports(spark, data_root, folder):
     for derived, direct in pairs:
         assert [(f.name, f.dataType) for f in derived.schema] == [(f.name, f.dataType) for f in direct.schema]
         assert rows(derived) == rows(direct)
+
+
+def test_review_reports_can_include_the_head_reports(spark, data_root, scratch):
+    run = run_reports(spark, f"{data_root}/sf0.01/review_rows.parquet", scratch, head_n=1000)
+    manifest = dict(rows(run.manifest))
+    assert list(manifest) == list(ALL_REPORTS) + ["head_rating_distribution", "head_verified_analysis"]
+    assert os.path.isdir(f"{scratch}/head_verified_analysis")
