@@ -6,8 +6,8 @@
 * The head sample keeps the first ``n`` raw records in source order. A
   plain ``orderBy().limit(n)`` would pull the top ``n`` wide rows of every
   partition into one task; instead the cut-off position is found on the
-  single ordering column, and the rows are then selected with a narrow
-  filter that also prunes Parquet row groups.
+  single ordering column by histogram refinement, and the rows are then
+  selected with a narrow filter that also prunes Parquet row groups.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from reviewlens.functions.hashing import review_bucket
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE, _as_column
 from reviewlens.schema import CLEAN_COLUMNS, SOURCE_COLUMNS
 
-# Rank accuracy of the sketch that bounds the head cut-off: the bound's
-# rank is at most total/ACCURACY above n, so the exact top-n step moves at
-# most that many extra ordering values.
-HEAD_SKETCH_ACCURACY = 1_000_000
+# Buckets per refinement pass of the head cut-off, and the number of
+# positions left in range below which the exact top-n step takes over.
+HEAD_BUCKETS = 1000
+HEAD_EXACT_BELOW = 1_000_000
 
 
 def hash_sample(reviews: DataFrame, key: str = "review_id", modulus: int = 7, bucket: int = 0) -> DataFrame:
@@ -45,19 +45,42 @@ def _null_empty_text(raw: DataFrame) -> DataFrame:
 
 
 def _head_cutoff(raw: DataFrame, position: str, n: int) -> object | None:
-    """Largest ``position`` among the ``n`` smallest, or None if all rows qualify."""
+    """Largest ``position`` among the ``n`` smallest, or None if all rows qualify.
+
+    For integer positions the answer is narrowed by histograms: each pass
+    counts the rows of the current range in ``HEAD_BUCKETS`` equal buckets
+    (one small aggregate; at most that many rows reach the driver) and keeps
+    the bucket where the running count reaches ``n``. Once few positions
+    remain in range, an exact top-n over them finishes. Every pass reads
+    one column, and its range filter prunes Parquet row groups.
+    """
     column = F.col(position)
     total = raw.count()
     if total <= n:
         return None
-    bound = None
-    if isinstance(raw.schema[position].dataType, T.NumericType):
-        target = min(1.0, (n + total / HEAD_SKETCH_ACCURACY + 1) / total)
-        bound = raw.agg(F.percentile_approx(column, target, HEAD_SKETCH_ACCURACY)).first()[0]
-        if bound is not None and raw.where(column <= bound).count() < n:
-            bound = None
-    candidates = raw.select(column) if bound is None else raw.where(column <= bound).select(column)
-    return candidates.orderBy(column).limit(n).agg(F.max(column)).first()[0]
+    if not isinstance(raw.schema[position].dataType, T.IntegralType):
+        return raw.select(column).orderBy(column).limit(n).agg(F.max(column)).first()[0]
+    low, high = raw.agg(F.min(column), F.max(column)).first()
+    before, in_range = 0, total
+    while in_range > HEAD_EXACT_BELOW and high > low:
+        width = -(-(high - low + 1) // HEAD_BUCKETS)
+        bucket = F.floor((column - F.lit(low)) / F.lit(width)).cast("long")
+        counts = (
+            raw.where(column.between(low, high))
+            .groupBy(bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .orderBy("bucket")
+            .collect()
+        )
+        for row in counts:
+            if before + row.rows >= n:
+                low, high = low + row.bucket * width, min(high, low + (row.bucket + 1) * width - 1)
+                in_range = row.rows
+                break
+            before += row.rows
+    remaining = n - before
+    candidates = raw.where(column.between(low, high)).select(column)
+    return candidates.orderBy(column).limit(remaining).agg(F.max(column)).first()[0]
 
 
 def head_sample(raw: DataFrame, n: int = 100_000, order_by: str = "line_no") -> DataFrame:

@@ -57,3 +57,18 @@ def test_head_sample_without_a_line_number(spark, scratch):
     raw = read_reviews_in_order(spark, f"{scratch}/*.tsv")
     head = sampling.head_sample_ordered(raw, 60)
     assert sorted(r.review_id for r in head.collect()) == sorted(f"R{i}" for i in range(60))
+
+
+@pytest.mark.parametrize("n", [1, 50, 333, 1999, 2000])
+def test_head_cutoff_refines_over_uneven_positions(spark, monkeypatch, n):
+    # Positions spread very unevenly (squares plus a far outlier), so the
+    # histogram passes must narrow the range several times.
+    monkeypatch.setattr(sampling, "HEAD_BUCKETS", 7)
+    monkeypatch.setattr(sampling, "HEAD_EXACT_BELOW", 20)
+    raw = spark.range(0, 2000).select(
+        F.when(F.col("id") == 1999, F.lit(10**15)).otherwise(F.col("id") * F.col("id") + 3).alias("line_no"),
+        F.col("id").cast("string").alias("review_id"),
+    ).repartition(4)
+    positions = sorted(r.line_no for r in raw.collect())
+    got = sorted(r.line_no for r in sampling.head_sample(raw, n).collect())
+    assert got == positions[:n]
