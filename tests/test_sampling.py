@@ -46,17 +46,26 @@ def test_head_sample_reads_empty_text_as_null(spark, data_root):
     assert head.columns == raw.columns
 
 
-def test_head_sample_without_a_line_number(spark, scratch):
-    # Records invented for the test, written as two files; order follows the files.
+@pytest.mark.parametrize("n", [60, 1500, 2500, 5000])
+def test_head_sample_without_a_line_number(spark, scratch, n):
+    # Records invented for the test, written as two files read in several
+    # splits; order follows the files, then the lines within them.
     from reviewlens.sources.tsv import read_reviews_in_order
 
-    for part, ids in (("a", range(0, 50)), ("b", range(50, 100))):
+    for part, ids in (("a", range(0, 2000)), ("b", range(2000, 4000))):
         with open(f"{scratch}/{part}.tsv", "w", encoding="utf-8") as out:
-            out.write("review_id\tstar_rating\n")
-            out.writelines(f"R{i}\t5\n" for i in ids)
-    raw = read_reviews_in_order(spark, f"{scratch}/*.tsv")
-    head = sampling.head_sample_ordered(raw, 60)
-    assert sorted(r.review_id for r in head.collect()) == sorted(f"R{i}" for i in range(60))
+            out.write("review_id\tstar_rating\treview_body\n")
+            out.writelines(f"R{i}\t5\tsome text for line {i}\n" for i in ids)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        raw = read_reviews_in_order(spark, f"{scratch}/*.tsv")
+        head = sampling.head_sample_ordered(raw, n)
+        got = sorted(r.review_id for r in head.collect())
+        assert raw.rdd.getNumPartitions() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert got == sorted(f"R{i}" for i in range(min(n, 4000)))
 
 
 @pytest.mark.parametrize("n", [1, 50, 333, 1999, 2000])
