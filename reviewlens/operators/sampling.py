@@ -119,3 +119,49 @@ def head_sample_ordered(raw: DataFrame, n: int = 100_000, order_by: str = "sourc
     position = F.col("_before") + (row - F.col("_first_row"))
     head = joined.where(position < n).drop("_file", "_block", "_first_row", "_before")
     return _null_empty_text(head)
+
+
+# The same query restated in SQL (DuckDB dialect). Spark's Murmur3 of an ASCII review id, restated
+# in SQL: little-endian 4-byte words, then each remaining byte as a word
+# of its own, seed 42, finalised with the byte length.
+_M32 = "4294967296"
+_BYTE = "ascii(substr(review_id, {i}, 1))"
+_WORD = " + ".join(f"{256 ** j} * {_BYTE.format(i=f'4 * i + {j + 1}')}" for j in range(4))
+REVIEW_BUCKET_CTE = f""",
+hash_words AS (
+  SELECT review_id, strlen(review_id) AS n_bytes,
+         list_concat(
+           list_transform(range(strlen(review_id) // 4), lambda i: CAST({_WORD} AS HUGEINT)),
+           list_transform(range(strlen(review_id) - strlen(review_id) % 4, strlen(review_id)),
+                          lambda i: CAST({_BYTE.format(i='i + 1')} AS HUGEINT))) AS words
+  FROM (SELECT DISTINCT review_id FROM clean)),
+hash_keys AS (
+  SELECT review_id, n_bytes,
+         list_transform(words, lambda w: (
+            ((w * 3432918353) % {_M32}) * 32768 % {_M32} + ((w * 3432918353) % {_M32}) // 131072
+         ) * 461845907 % {_M32}) AS keys
+  FROM hash_words),
+hash_mixed AS (
+  SELECT review_id, xor(list_reduce(list_prepend(CAST(42 AS HUGEINT), keys), lambda h, k:
+           ((xor(h, k) * 8192 % {_M32} + xor(h, k) // 524288) * 5 + 3864292196) % {_M32}),
+           CAST(n_bytes AS HUGEINT)) AS h0
+  FROM hash_keys),
+hash_final AS (
+  SELECT review_id, xor(h0, h0 // 65536) * 2246822507 % {_M32} AS h1 FROM hash_mixed),
+hash_final2 AS (
+  SELECT review_id, xor(h1, h1 // 8192) * 3266489909 % {_M32} AS h2 FROM hash_final),
+review_hash AS (
+  SELECT review_id,
+         CAST(CASE WHEN xor(h2, h2 // 65536) >= 2147483648 THEN xor(h2, h2 // 65536) - {_M32}
+                   ELSE xor(h2, h2 // 65536) END AS BIGINT) AS spark_hash
+  FROM hash_final2),
+bucketed AS (
+  SELECT clean.*, CAST(((spark_hash % 7) + 7) % 7 AS INTEGER) AS bucket
+  FROM clean JOIN review_hash USING (review_id))
+"""
+
+HASH_SAMPLE_SQL = CLEAN_ROWS_CTE + REVIEW_BUCKET_CTE + f"SELECT {', '.join(CLEAN_COLUMNS)} FROM bucketed WHERE bucket = 0"
+HASH_BUCKET_SIZES_SQL = CLEAN_ROWS_CTE + REVIEW_BUCKET_CTE + """
+SELECT bucket, CAST(COUNT(*) AS BIGINT) AS review_count FROM bucketed GROUP BY bucket"""
+HEAD_SAMPLE_SQL = CLEAN_ROWS_CTE + f"""
+SELECT line_no, {', '.join(SOURCE_COLUMNS)} FROM src ORDER BY line_no LIMIT 100000"""
