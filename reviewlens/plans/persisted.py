@@ -88,6 +88,7 @@ def run_head_reports(spark: SparkSession, raw: DataFrame, output_dir: str, n: in
 
 
 def head_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two head-sample reports of the first 100,000 records, written to a fresh folder; a manifest."""
     return run_head_reports(spark, read_review_rows(spark, data_dir), fresh_folder(spark, "head-reports"))
 
 
