@@ -164,3 +164,36 @@ def test_review_reports_can_include_the_head_reports(spark, data_root, scratch):
     manifest = dict(rows(run.manifest))
     assert list(manifest) == list(ALL_REPORTS) + ["head_rating_distribution", "head_verified_analysis"]
     assert os.path.isdir(f"{scratch}/head_verified_analysis")
+
+
+def test_every_written_report_reads_back_equal(spark, data_root, scratch):
+    source = f"{data_root}/odd/review_rows.parquet"
+    run_reports(spark, source, scratch)
+    raw = spark.read.parquet(source)
+    reviews = clean_reviews(raw)
+    reports.register_reviews(reviews, "odd_reviews")
+    expected = {
+        "quality_summary": reports.quality_summary(raw),
+        "dataset_overview": reports.dataset_overview(reviews),
+        "rating_distribution": reports.rating_distribution(reviews),
+        "sentiment_summary": reports.sentiment_summary(reviews),
+        "verified_purchase_analysis": reports.verified_purchase_analysis(reviews),
+        "helpfulness_by_rating": reports.helpfulness_by_rating(reviews),
+        "monthly_review_trend": reports.monthly_review_trend(reviews),
+        "top_products_sample": reports.top_products(reviews),
+        "sql_verified_summary": reports.sql_verified_summary(spark, "odd_reviews"),
+    }
+    for name, report in expected.items():
+        back = spark.read.schema(report.schema).options(header="true").csv(f"{scratch}/{name}")
+        assert back.columns == report.columns, name
+        assert rows(back) == rows(report), name
+
+
+def test_quarantine_and_clean_rows_are_all_rows(spark, data_root):
+    from reviewlens.operators.cleaning import quarantine_rows
+
+    raw = read_review_rows(spark, f"{data_root}/odd")
+    quarantined = quarantine_rows(raw)
+    clean = clean_reviews(raw, keep=("line_no",))
+    assert quarantined.count() + clean.count() == raw.count()
+    assert quarantined.join(clean, "line_no").count() == 0
