@@ -154,3 +154,19 @@ def test_results_do_not_depend_on_partitioning(raw):
     one = rows(reports.verified_purchase_analysis(cleaning.clean_reviews(raw.coalesce(1))))
     many = rows(reports.verified_purchase_analysis(cleaning.clean_reviews(raw.repartition(5))))
     assert one == many
+
+
+def test_kept_columns_pass_through_with_empty_text_as_null(spark, data_root):
+    from pyspark.sql import functions as F
+
+    raw = spark.read.parquet(f"{data_root}/odd/review_rows.parquet")
+    kept = cleaning.clean_reviews(raw, keep=("line_no", "product_category", "vine"))
+    joined = kept.join(raw.select("line_no", F.col("product_category").alias("raw_category"), F.col("vine").alias("raw_vine")), "line_no")
+    assert joined.where(~F.col("product_category").eqNullSafe(F.nullif("raw_category", F.lit("")))).count() == 0
+    assert joined.where(~F.col("vine").eqNullSafe(F.nullif("raw_vine", F.lit("")))).count() == 0
+
+
+def test_modulus_one_ranks_the_whole_table(spark, data_root):
+    reviews = cleaning.clean_reviews(spark.read.parquet(f"{data_root}/sf0.01/review_rows.parquet"))
+    whole = reports.top_products(reviews, modulus=1).withColumnRenamed("sample_review_count", "review_count")
+    assert rows(whole) == rows(reports.top_products_full(reviews))

@@ -58,3 +58,21 @@ def test_whole_years(spark, start, end, years):
 )
 def test_word_count(spark, text, words):
     assert spark.createDataFrame([(text,)], "t string").select(word_count(F.col("t"))).first()[0] == words
+
+
+@pytest.mark.parametrize(
+    "column,value",
+    [("star_rating", "4.0"), ("helpful_votes", "n/a"), ("total_votes", "1.5"), ("review_date", "unknown")],
+)
+def test_strict_typing_names_the_malformed_column(spark, column, value):
+    from reviewlens.operators.cleaning import cast_review_types
+    from reviewlens.schema import REVIEW_COLUMNS
+
+    # An invented record with one malformed value.
+    record = {c: "1" for c in REVIEW_COLUMNS}
+    record["review_date"] = "2015-01-01"
+    record[column] = value
+    df = spark.createDataFrame([tuple(record[c] for c in REVIEW_COLUMNS)], ", ".join(f"{c} string" for c in REVIEW_COLUMNS))
+    assert cast_review_types(df).first()[column] is None
+    with pytest.raises(Exception, match=f"malformed {column}"):
+        cast_review_types(df, strict=True).collect()
