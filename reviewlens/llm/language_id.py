@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.folds import fold, sample_per_class
-from reviewlens.llm.rows import read_rows, write_rows
+from reviewlens.llm.hash_rows import HashRows
+from reviewlens.llm.rows import keep_texts, read_rows, write_rows
 from reviewlens.sources.tables import read_table
 
 ORDER = 4
@@ -33,7 +34,6 @@ _PAD = b"\n" * ORDER
 _BLOCK = 1 << 19
 _TOGETHER = 4 << 20
 _LETTER = re.compile(r"[^\W\d_]")
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _tag(order: int) -> np.uint64:
@@ -52,49 +52,12 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(_PAD + text.lower().encode("utf-8"), np.uint8)
 
 
-class _Rows:
-    """Hash table from packed byte strings to row numbers."""
-
-    def __init__(self, keys: np.ndarray):
-        bits = max(4, int(len(keys) * 3).bit_length())
-        self.shift = np.uint64(64 - bits)
-        self.keys = np.zeros(1 << bits, np.uint64)
-        self.rows = np.zeros(1 << bits, np.int32)
-        left = np.arange(len(keys))
-        slot = self._slot(keys)
-        while len(left):
-            free = self.keys[slot] == 0
-            self.keys[slot[free]] = keys[left[free]]
-            placed = free & (self.keys[slot] == keys[left])
-            self.rows[slot[placed]] = left[placed]
-            left, slot = left[~placed], slot[~placed] + 1 & len(self.keys) - 1
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys * _MIX >> self.shift).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """Row of each key, or -1."""
-        slot = self._slot(keys)
-        found = self.keys[slot]
-        rows = np.where(found == keys, self.rows[slot], -1)
-        left = np.flatnonzero((found != keys) & (found != 0))
-        slot = slot[left]
-        while len(left):
-            slot = slot + 1 & len(self.keys) - 1
-            found = self.keys[slot]
-            hit = found == keys[left]
-            rows[left[hit]] = self.rows[slot[hit]]
-            on = ~hit & (found != 0)
-            left, slot = left[on], slot[on]
-        return rows
-
-
 @dataclass
 class LanguageModel:
     """Frozen context trees of all languages."""
 
     languages: list[str]
-    rows: _Rows
+    rows: HashRows
     cost: np.ndarray  # bits of a string's last byte after the bytes before it, by row and language
     escape: np.ndarray  # bits of leaving the string as a context
     unseen: np.ndarray  # bits of a byte that no training text of the language has
@@ -107,6 +70,15 @@ class LanguageModel:
             total += self._block(data[start : start + _BLOCK + ORDER])
         return total
 
+    def identify(self, text: str | None) -> tuple[str, float, float | None]:
+        """Language, score and bits per byte of a text."""
+        if not text or not self.languages or not _LETTER.search(text):
+            return UNDETERMINED, 0.0, None
+        bits = self.code_lengths(text)
+        best = int(bits.argmin())
+        score = 1.0 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum()
+        return self.languages[best], float(score), float(bits[best] / len(text.lower().encode("utf-8")))
+
     def _block(self, data: np.ndarray) -> np.ndarray:
         strings = _strings(data, ORDER)
         total = np.zeros(len(self.languages))
@@ -151,7 +123,7 @@ def build_model(languages: list[str], strings: np.ndarray, language: np.ndarray,
             shorter = np.full((len(at), len(languages)), 8.0)
         direct = np.log2((total + kinds)[of] / np.maximum(seen[at], 1), where=seen[at] > 0, out=np.zeros_like(seen[at]))
         cost[at] = np.where(seen[at] > 0, direct, leave[of] + shorter)
-    return LanguageModel(languages, _Rows(keys), cost, escape, unseen)
+    return LanguageModel(languages, HashRows(keys), cost, escape, unseen)
 
 
 def fit(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModel:
@@ -205,15 +177,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     fields = [("doc_id", pa.int64()), ("lang_pred", pa.string()), ("score", pa.float64()), ("bits_per_byte", pa.float64())]
 
     def predict(rows: Iterator[tuple]) -> Iterator[tuple]:
-        model = shared.value
-        for doc_id, text in rows:
-            if not text or not model.languages or not _LETTER.search(text):
-                yield doc_id, UNDETERMINED, 0.0, None
-                continue
-            bits = model.code_lengths(text)
-            best = int(bits.argmin())
-            score = 1.0 / np.exp2(np.maximum(bits[best] - bits, -1000.0)).sum()
-            yield doc_id, model.languages[best], float(score), float(bits[best] / max(1, len(text.lower().encode("utf-8"))))
+        return ((doc_id, *shared.value.identify(text)) for doc_id, text in rows)
 
     return docs.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(
         lambda batches: write_rows(predict(read_rows(batches)), fields),
@@ -221,6 +185,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` in one of the model's languages, with all their columns.
+
+    Texts without letters go, and texts that no language's tree codes shorter
+    than their plain bytes.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(text: str | None) -> bool:
+        _, _, bits_per_byte = shared.value.identify(text)
+        return bits_per_byte is not None and bits_per_byte < 8
+
+    return keep_texts(docs, keep)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; one fold in four is held out from training."""
     docs = read_table(spark, data_dir, "documents")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BATCH_BYTES = 8 << 20
 
@@ -32,6 +33,16 @@ def write_rows(rows: Iterable[tuple], fields: list[tuple[str, pa.DataType]]) ->
         yield _batch(pending, schema)
 
 
+def keep_texts(docs: DataFrame, keep: Callable[[str | None], bool]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` passes ``keep``, with all their columns."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([keep(text.as_py()) for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = zip(*rows, strict=True)
     return pa.RecordBatch.from_arrays(
