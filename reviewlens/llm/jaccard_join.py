@@ -78,7 +78,8 @@ def signatures(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
         if not differences:
             continue
         groups = differences // 2 + 1
-        spare = groups // 20
+        smallest = upper / BAND * percent / 100
+        spare = int(1.5 * groups * 3 * np.exp(-2 / 3 * smallest / groups))
         groups += spare
         deal = 0
         while True:
