@@ -27,6 +27,8 @@ from reviewlens.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 PERCENT = 85
+#: Below this the parts of a set become too small to tell sets apart.
+LEAST_PERCENT = 75
 #: Sizes in one band differ by at most this factor.
 BAND = 1.4
 #: Sets and shingles of one leader that are compared in one task; a larger group is cut into blocks.
@@ -138,6 +140,8 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
     shingles and no links. Repeated rows are copies of each other; other
     columns are ignored.
     """
+    if percent < LEAST_PERCENT:
+        raise ValueError(f"similarities below {LEAST_PERCENT} percent need other signatures")
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
     fields = [("doc_id", pa.int64()), ("set_id", pa.int64()), ("n_shingles", pa.int64()), ("signatures", pa.list_(pa.int64()))]
