@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.plans.workspace import checkpoint_root
 
-#: Slices that a node's links are dealt to, so that a node with very many of them is no single task's work.
-SLICES = 16
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``links`` (a, b) with a partner.
@@ -32,14 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = after
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        larger = _with_smallest(both, smallest).where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        larger = join_in_slices(both, smallest, "a", "b").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         smallest = larger.groupBy("a").agg(F.min("b").alias("m"))
-        smaller = _with_smallest(larger, smallest).where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        smaller = join_in_slices(larger, smallest, "a", "b").where("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = smaller.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-
-
-def _with_smallest(links: DataFrame, smallest: DataFrame) -> DataFrame:
-    """``links`` (a, b) with ``m`` of their node a."""
-    slices = F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice")
-    sliced = links.withColumn("slice", F.pmod(F.xxhash64("b"), F.lit(SLICES)).cast("int"))
-    return sliced.join(smallest.select("a", "m", slices), ["a", "slice"]).drop("slice")

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.schema import CLEAN_COLUMNS
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 
@@ -65,7 +66,11 @@ def conflicting_review_ids(reviews: DataFrame) -> DataFrame:
 
 
 def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
-    """Bodies held by two or more distinct review ids, with id and product counts."""
+    """Bodies held by two or more distinct review ids, with id and product counts.
+
+    Ids and products of a body are counted on distinct pairs, and the join is
+    dealt in slices, so a text copied very often is shared by several tasks.
+    """
     bodies = reviews_with_body.where(F.col("review_body").isNotNull()).withColumn(
         "body_hash", F.xxhash64("review_body")
     )
@@ -77,7 +82,7 @@ def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
         .select("body_hash")
     )
     return (
-        bodies.join(candidates, "body_hash", "left_semi")
+        join_in_slices(bodies, candidates, "body_hash", "review_id")
         .groupBy("review_body")
         .agg(
             F.count_distinct("review_id").alias("review_count"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.functions.stats import mean_of_ratios, rounded_mean
 from reviewlens.functions.sql_text import half_up, ratio_mean
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
@@ -122,12 +123,12 @@ def reviewer_rating_bias(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     consensus_rating is the mean, over the reviewer's rows, of each
     product's mean rating over all clean rows; rating_bias is the mean of
     (rating - product mean), so positive values mark generous reviewers.
-    Product means are a table of one row per product joined to the rows;
-    adaptive execution splits the partition of a heavily reviewed product.
+    Product means are a table of one row per product joined to the rows in
+    slices, so a heavily reviewed product is shared by several tasks.
     """
     product_means = reviews.groupBy("product_id").agg(F.avg("star_rating").alias("product_mean"))
     rated = reviews.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id", "star_rating")
-    joined = rated.join(product_means, "product_id")
+    joined = join_in_slices(rated, product_means, "product_id", "customer_id")
     return (
         joined.groupBy("customer_id")
         .agg(
@@ -153,19 +154,22 @@ def product_rating_drift(reviews: DataFrame, min_reviews: int = 20, window_month
     The early window holds rows dated before first_review plus the window,
     the late window rows dated after last_review minus the window (they
     overlap for products reviewed over a short span). rating_change is
-    late minus early, from the unrounded means.
+    late minus early, from the unrounded means. Ratings are summed per
+    product and day first, so the join sees no product more often than
+    there are days.
     """
+    daily = reviews.groupBy("product_id", "review_date").agg(_count().alias("n"), F.sum("star_rating").alias("stars"))
     spans = (
-        reviews.groupBy("product_id")
-        .agg(_count().alias("review_count"), F.min("review_date").alias("first_review"), F.max("review_date").alias("last_review"))
+        daily.groupBy("product_id")
+        .agg(F.sum("n").alias("review_count"), F.min("review_date").alias("first_review"), F.max("review_date").alias("last_review"))
         .where(F.col("review_count") >= min_reviews)
     )
-    joined = reviews.select("product_id", "star_rating", "review_date").join(spans, "product_id")
+    joined = daily.join(spans, "product_id")
     early = F.col("review_date") < F.add_months("first_review", window_months)
     late = F.col("review_date") > F.add_months("last_review", -window_months)
     grouped = joined.groupBy("product_id", "review_count", "first_review", "last_review").agg(
-        F.avg(F.when(early, F.col("star_rating"))).alias("early_mean"),
-        F.avg(F.when(late, F.col("star_rating"))).alias("late_mean"),
+        (F.sum(F.when(early, F.col("stars"))) / F.sum(F.when(early, F.col("n")))).alias("early_mean"),
+        (F.sum(F.when(late, F.col("stars"))) / F.sum(F.when(late, F.col("n")))).alias("late_mean"),
     )
     return grouped.select(
         "product_id",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators import reports, upserts
 from reviewlens.operators.sampling import head_sample
 from reviewlens.operators.cleaning import clean_reviews
-from reviewlens.plans.workspace import fresh_folder
+from reviewlens.plans.workspace import fresh_folder, stable_folder
 from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from reviewlens.sources.csv_sink import read_csv, write_report, write_table_csv
 from reviewlens.sources.feed import distinct_lines, parse_lines
@@ -45,7 +45,7 @@ def partition_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_table_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persist the clean rows as a month-partitioned table; per-partition row counts."""
-    path = fresh_folder(spark, "clean-table")
+    path = stable_folder(spark, "clean-table", data_dir)
     write_clean_table(clean_reviews(read_review_rows(spark, data_dir)), path)
     return partition_counts(spark, path)
 
@@ -88,8 +88,8 @@ def run_head_reports(spark: SparkSession, raw: DataFrame, output_dir: str, n: in
 
 
 def head_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The two head-sample reports of the first 100,000 records, written to a fresh folder; a manifest."""
-    return run_head_reports(spark, read_review_rows(spark, data_dir), fresh_folder(spark, "head-reports"))
+    """The two head-sample reports of the first 100,000 records, written to one folder per source; a manifest."""
+    return run_head_reports(spark, read_review_rows(spark, data_dir), stable_folder(spark, "head-reports", data_dir))
 
 
 def clean_feed_records(lines: DataFrame) -> DataFrame:

@@ -29,9 +29,9 @@ from reviewlens.operators.cleaning import (
     with_sentiment,
 )
 from reviewlens.plans.persisted import run_head_reports
-from reviewlens.plans.workspace import fresh_folder
+from reviewlens.plans.workspace import stable_folder
 from reviewlens.schema import CLEAN_COLUMNS, REVIEW_COLUMNS, SOURCE_COLUMNS
-from reviewlens.sources.csv_sink import write_report
+from reviewlens.sources.csv_sink import read_csv, write_report
 from reviewlens.sources.tsv import read_reviews
 
 # Reports of the job, in manifest order; all are written as CSV folders.
@@ -48,13 +48,15 @@ ALL_REPORTS: tuple[str, ...] = (
 )
 
 
-def read_source(spark: SparkSession, source: str) -> DataFrame:
+def read_source(spark: SparkSession, source: str, source_format: str = "parquet") -> DataFrame:
     """The raw source as its 15 text columns, bound by name.
 
-    A Parquet table (or folder) is read as is; anything else is read as
-    tab-separated text with a header.
+    ``source_format`` is ``"parquet"``, or ``"tsv"`` for tab-separated text
+    with a header.
     """
-    if source.rstrip("/").endswith(".parquet"):
+    if source_format not in ("parquet", "tsv"):
+        raise ValueError(f"unknown source format: {source_format}")
+    if source_format == "parquet":
         raw = spark.read.parquet(source)
         present = set(raw.columns)
         return raw.select(
@@ -111,6 +113,7 @@ def run_reports(
     table_dir: str | None = None,
     view_name: str = "clean_reviews",
     head_n: int | None = None,
+    source_format: str = "parquet",
 ) -> ReportRun:
     """Run the batch job over ``source`` and write the reports to ``output_dir``.
 
@@ -123,7 +126,7 @@ def run_reports(
     """
     output_dir = output_dir.rstrip("/")
     table_dir = table_dir or f"{output_dir}/_validated"
-    write_validated_table(read_source(spark, source), table_dir)
+    write_validated_table(read_source(spark, source, source_format), table_dir)
     reviews = read_clean_table(spark, table_dir)
     reports.register_reviews(reviews, view_name)
     rollup_dir = f"{output_dir}/_rollup"
@@ -143,18 +146,18 @@ def run_reports(
     written = {}
     for name in ALL_REPORTS:
         write_report(built[name], f"{output_dir}/{name}")
-        written[name] = spark.read.schema(built[name].schema).options(header="true").csv(f"{output_dir}/{name}")
+        written[name] = read_csv(spark, f"{output_dir}/{name}", built[name].schema)
     manifest = None
     for name in ALL_REPORTS:
         counted = written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
         manifest = counted if manifest is None else manifest.unionByName(counted)
     if head_n is not None:
-        raw = spark.read.parquet(source) if source.rstrip("/").endswith(".parquet") else read_source(spark, source)
+        raw = spark.read.parquet(source) if source_format == "parquet" else read_source(spark, source, source_format)
         manifest = manifest.unionByName(run_head_reports(spark, raw, output_dir, head_n))
     return ReportRun(manifest, written["quality_summary"], written["dataset_overview"], written["sql_verified_summary"])
 
 
 def review_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch job over ``review_rows`` of ``data_dir``, written to a fresh folder; the manifest."""
+    """The batch job over ``review_rows`` of ``data_dir``, written to one folder per source; the manifest."""
     source = f"{data_dir.rstrip('/')}/review_rows.parquet"
-    return run_reports(spark, source, fresh_folder(spark, "review-reports")).manifest
+    return run_reports(spark, source, stable_folder(spark, "review-reports", data_dir)).manifest

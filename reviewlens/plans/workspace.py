@@ -8,6 +8,7 @@ run without one; it then gets a fresh folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -31,6 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return folder
 
 
+def stable_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder for ``purpose`` over ``data_dir``: the same on every call, so that a rerun replaces its output."""
+    source = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/reviewlens/{purpose}-{source}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reviewlens/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -27,6 +27,12 @@ TSV_OPTIONS = {
 }
 
 
+def _read_tsv(spark: SparkSession, path: str) -> DataFrame:
+    """The TSV files at ``path`` under their common header; fails if a file has another one."""
+    names = spark.read.options(**TSV_OPTIONS).csv(path).schema
+    return spark.read.options(**TSV_OPTIONS, enforceSchema="false").schema(names).csv(path)
+
+
 def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] = SOURCE_COLUMNS) -> DataFrame:
     """Read a TSV review source; ``columns`` chosen by header name, all as text.
 
@@ -34,7 +40,7 @@ def read_reviews(spark: SparkSession, path: str, columns: Sequence[str] = SOURCE
     A ``line_no`` is not available from split files, so callers that need
     source order use :func:`with_source_position` on the result.
     """
-    raw = spark.read.options(**TSV_OPTIONS).csv(path)
+    raw = _read_tsv(spark, path)
     present = set(raw.columns)
     return raw.select(
         *[F.col(c) if c in present else F.lit(None).cast("string").alias(c) for c in columns]
@@ -47,7 +53,7 @@ def read_reviews_in_order(spark: SparkSession, path: str, columns: Sequence[str]
     The position is (file path, split start, row id within the split), taken
     at the scan, so it orders records as they appear in the files.
     """
-    raw = spark.read.options(**TSV_OPTIONS).csv(path)
+    raw = _read_tsv(spark, path)
     present = set(raw.columns)
     return raw.select(
         F.struct(

@@ -4,12 +4,13 @@ Deliveries land in a folder as Parquet files of feed lines (feed_file,
 line_no, delivered_at, line), one file per delivery. A file stream over the
 folder hands each micro-batch to :func:`ingest_batch`, which
 
-1. removes exact repeats within the batch and files already taken in an
-   earlier batch (a file delivered twice is taken once),
+1. removes exact repeats within the batch and lines already taken in an
+   earlier batch, so a file delivered twice is taken once and one that lands
+   in several parts is taken whole,
 2. parses every line by its file's header and types it,
 3. appends clean records to ``<output>/clean/batch_id=N`` and rejected
    records, with their reasons, to ``<output>/quarantine/batch_id=N``,
-4. records the files it took in ``<output>/files/batch_id=N``.
+4. records the lines it took, with each file's header, in ``<output>/files/batch_id=N``.
 
 Progress lives in the stream's checkpoint, so a restart neither loses nor
 repeats a file. A batch that is replayed after a failure finds its own
@@ -116,18 +117,21 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, paths: In
     if _readable(spark, marker):
         return
     lines = distinct_lines(batch)
+    headed = lines
     if _readable(spark, paths.files):
-        taken = spark.read.parquet(paths.files).where(F.col("batch_id") < batch_id).select("feed_file").distinct()
-        lines = lines.join(taken, "feed_file", "left_anti")
-    clean, rejected = split_records(lines)
+        taken = spark.read.parquet(paths.files).where(F.col("batch_id") < batch_id).select(*FEED_KEYS, "line")
+        lines = lines.join(taken.select("feed_file", "line_no"), ["feed_file", "line_no"], "left_anti")
+        headers = taken.where("line_no = 1").join(lines.select("feed_file").distinct(), "feed_file", "left_semi")
+        headed = lines.unionByName(headers)
+    clean, rejected = split_records(headed)
     # A replay after a failure keeps whatever that batch already committed
     # (its content is the same) and only writes what is missing.
     for table, folder in ((clean, paths.clean), (rejected, paths.quarantine)):
         target = f"{folder}/batch_id={batch_id}"
         if not _readable(spark, target):
             table.write.mode("overwrite").parquet(target)
-    files = lines.groupBy("feed_file").agg(F.min("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines"))
-    files.write.mode("overwrite").parquet(marker)
+    header = F.when(F.col("line_no") == 1, F.col("line")).alias("line")
+    lines.select(*FEED_KEYS, header).write.mode("overwrite").parquet(marker)
 
 
 def start_feed_ingest(

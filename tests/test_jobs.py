@@ -54,7 +54,7 @@ def test_review_reports_read_tsv_source(spark, data_root, scratch):
 
     raw = read_review_rows(spark, f"{data_root}/sf0.01").drop("line_no")
     write_reviews_tsv(raw.select(*reversed(raw.columns)), f"{scratch}/source")
-    run = run_reports(spark, f"{scratch}/source", f"{scratch}/out")
+    run = run_reports(spark, f"{scratch}/source", f"{scratch}/out", source_format="tsv")
     parquet_run = run_reports(spark, f"{data_root}/sf0.01/review_rows.parquet", f"{scratch}/out2")
     assert rows(run.manifest) == rows(parquet_run.manifest)
     assert rows(run.dataset_overview) == rows(parquet_run.dataset_overview)
