@@ -13,6 +13,7 @@ words, so every distinct word of the corpus is scored once, wherever it occurs.
 from __future__ import annotations
 
 import os
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from math import exp, log, log10
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.folds import fold
 from reviewlens.llm.hash_rows import HashRows
+from reviewlens.llm.rows import read_rows
 from reviewlens.plans.workspace import fresh_folder
 from reviewlens.sources.tables import read_table
 
@@ -36,6 +38,9 @@ PIECE_PRIOR = 0.1
 DISCOUNT = 0.6
 #: A word with at least this share of all words is looked up in place; there can be no more than 1 / share such words.
 FREQUENT_SHARE = 1 / 100_000
+#: Words that a task counts before it passes the counts on, and rows that it passes on together.
+TOGETHER = 2_000_000
+ROWS_TOGETHER = 200_000
 #: Longest word that is scored together with others.
 SHORT_WORD = 48
 _BASE = np.uint64(0x100000001B3)
@@ -120,10 +125,31 @@ class PieceModel:
         return forward[np.arange(len(texts)), lengths]
 
 
-def split_words(text: str = "text") -> Column:
-    """Runs of characters other than ASCII white space, with A-Z in lower case; none for a null text."""
-    lower = F.translate(F.coalesce(text, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.filter(F.split(lower, r"[\x20\x09-\x0D]+"), lambda word: word != "")
+def split_words(text: str | None) -> list[bytes]:
+    """Runs of characters other than ASCII white space, as UTF-8 with A-Z in lower case; none for a null text."""
+    return (text or "").encode("utf-8").lower().split()
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Words of texts (held_out, text) with their count in training (c) and in all (n)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, size = (Counter(), Counter()), 0
+        for held_out, text in read_rows(batches):
+            words = split_words(text)
+            counts[held_out].update(words)
+            size += len(words)
+            if size >= TOGETHER:
+                yield from tables(counts)
+                counts, size = (Counter(), Counter()), 0
+        yield from tables(counts)
+
+    def tables(counts: tuple[Counter, Counter]) -> Iterator[pa.RecordBatch]:
+        for held_out, found in enumerate(counts):
+            words, n = pa.array(list(found), pa.binary()).cast(pa.string()), pa.array(list(found.values()), pa.int64())
+            yield pa.RecordBatch.from_arrays([words, pa.array([0] * len(n), pa.int64()) if held_out else n, n], ["word", "c", "n"])
+
+    return texts.mapInArrow(count, "word string, c bigint, n bigint").groupBy("word").agg(F.sum("c").alias("c"), F.sum("n").alias("n"))
 
 
 def count_pieces(words: DataFrame, vocabulary: bytes) -> dict[int, int]:
@@ -155,6 +181,36 @@ def fit(words: DataFrame, texts: int, vocabulary: bytes) -> PieceModel:
     return PieceModel(scores, byte, log(texts + PIECE_PRIOR) - total)
 
 
+def _sum_frequent(batches: Iterator[pa.RecordBatch], frequent: dict[bytes, tuple], end: tuple) -> Iterator[pa.RecordBatch]:
+    """A row for each word that is not ``frequent``, and one per text with the sums of its other words and its end.
+
+    The row of sums has a name in place of the word that no word can have.
+    """
+    names = ["doc_id", "held_out", "word", "tokens", "known_sum", "base_sum", "score_sum"]
+    types = [pa.int64(), pa.bool_(), pa.binary(), pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+    columns: list[list] = [[] for _ in names]
+
+    def table() -> pa.RecordBatch:
+        arrays = [pa.array(values, kind) for values, kind in zip(columns, types, strict=True)]
+        arrays[2] = arrays[2].cast(pa.string())
+        return pa.RecordBatch.from_arrays(arrays, names)
+
+    for doc_id, held_out, text in read_rows(batches):
+        words = split_words(text)
+        rare = [word for word in words if word not in frequent]
+        known, base, score = (sum(values) for values in zip(end, *[frequent[word] for word in words if word in frequent], strict=True))
+        n, nothing = len(rare), [None] * len(rare)
+        row = ([doc_id] * n, [held_out] * n, rare, [1] * n, nothing, nothing, nothing)
+        sums = (doc_id, held_out, b"\n%d" % (doc_id or 0), len(words) - n + 1, known, base, score)
+        for column, values, value in zip(columns, row, sums, strict=True):
+            column.extend(values)
+            column.append(value)
+        if len(columns[0]) >= ROWS_TOGETHER:
+            yield table()
+            columns = [[] for _ in names]
+    yield table()
+
+
 def score_documents(docs: DataFrame, held_out: Column, vocabulary_path: str) -> DataFrame:
     """Score every row's whole text with models of the rows that are not ``held_out``.
 
@@ -166,14 +222,12 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_path: str) ->
 
     Word counts cover all rows. They go to the shared folder, as two tables
     with a row for each distinct word. Frequent words are looked up by
-    broadcast, which their share of the text bounds; the others by a join.
+    in the tasks, as their share of the text bounds their number; the others by a join.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", held_out.alias("held_out"), split_words().alias("words"))
-    words = texts.select("doc_id", "held_out", F.explode("words").alias("word"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), held_out.alias("held_out"), "text")
     counted = fresh_folder(spark, "word-counts")
-    seen = F.when(~F.col("held_out"), 1).otherwise(0)
-    words.groupBy("word").agg(F.sum(seen).alias("c"), F.count("*").alias("n")).write.parquet(counted)
+    count_words(texts.select("held_out", "text")).write.parquet(counted)
     counts = spark.read.parquet(counted)
     totals = counts.agg(F.sum("c"), F.sum("n"), F.count(F.when(F.col("c") > 0, 1))).first()
     train_words, all_words, distinct = (value or 0 for value in totals)
@@ -198,29 +252,21 @@ def score_documents(docs: DataFrame, held_out: Column, vocabulary_path: str) ->
     score = F.when(F.col("c") > 0, whole).otherwise(F.col("score") + log10(subwords)).alias("score")
     values = spark.read.parquet(scored).select("word", "n", (F.col("c") > 0).cast("long").alias("known"), base.alias("base"), score)
     often = F.col("n") >= all_words * FREQUENT_SHARE
-    frequent = F.broadcast(values.where(often).drop("n"))
-    sums = [F.sum(name).alias(name) for name in ("tokens", "known", "base", "score")]
-    one = F.lit(1).cast("long").alias("tokens")
-    parts = [
-        words.join(frequent, "word").select("doc_id", "held_out", one, "known", "base", "score"),
-        words.join(frequent.select("word"), "word", "left_anti")
-        .join(values.where(~often).drop("n"), "word")
-        .select("doc_id", "held_out", one, "known", "base", "score"),
-        texts.select(
-            "doc_id",
-            "held_out",
-            one,
-            F.lit(int(train_texts > 0)).cast("long").alias("known"),
-            F.lit(log10((train_texts + 0.1) / (tokens + 0.1 * (kinds + 1)))).alias("base"),
-            F.lit(log10(train_texts / tokens) if train_texts else model.end / log(10)).alias("score"),
-        ),
-    ]
+    end = (
+        int(train_texts > 0),
+        log10((train_texts + 0.1) / (tokens + 0.1 * (kinds + 1))),
+        log10(train_texts / tokens) if train_texts else model.end / log(10),
+    )
+    frequent = values.where(often).select("word", "known", "base", "score").collect()
+    looked_up = spark.sparkContext.broadcast({row.word.encode("utf-8"): tuple(row[1:]) for row in frequent})
+    parts = texts.mapInArrow(
+        lambda batches: _sum_frequent(batches, looked_up.value, end),
+        "doc_id bigint, held_out boolean, word string, tokens bigint, known_sum bigint, base_sum double, score_sum double",
+    )
     return (
-        parts[0]
-        .unionByName(parts[1])
-        .unionByName(parts[2])
+        parts.join(values.where(~often).drop("n"), "word", "left")
         .groupBy("doc_id", "held_out")
-        .agg(*sums)
+        .agg(F.sum("tokens").alias("tokens"), *[F.sum(F.coalesce(name, f"{name}_sum")).alias(name) for name in ("known", "base", "score")])
         .select(
             "doc_id",
             "held_out",
