@@ -127,8 +127,16 @@ def linked(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         first = lower
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return values.view(np.int64)
+def _set_id(shingles: np.ndarray) -> int:
+    return int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
+
+
+def _as_numbers(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The second column's bytes as lists of 64-bit integers."""
+    _, offsets, data = batch.column(1).buffers()
+    ends = pa.array(np.frombuffer(offsets, np.int32, len(batch) + 1) // 8)
+    values = pa.array(np.frombuffer(data or b"", np.int64, ends[-1].as_py()))
+    return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["set_id", "signatures"])
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -144,30 +152,36 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
         raise ValueError(f"similarities below {LEAST_PERCENT} percent need other signatures")
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as bigint) doc_id", "text")
-    fields = [("doc_id", pa.int64()), ("set_id", pa.int64()), ("n_shingles", pa.int64()), ("signatures", pa.list_(pa.int64()))]
+    fields = [("doc_id", pa.int64()), ("set_id", pa.int64()), ("n_shingles", pa.int64())]
 
     def describe(rows: Iterator[tuple]) -> Iterator[tuple]:
-        seen: set[int] = set()  # a copy met in the same task needs no signatures of its own
         for doc_id, text in rows:
             shingles = shingle_set(text, words)
-            if not len(shingles):
-                yield doc_id, None, 0, []
-                continue
-            set_id = int(np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
-            yield doc_id, set_id, len(shingles), [] if set_id in seen else _signed(signatures(shingles, percent))
-            seen.add(set_id)
+            yield doc_id, _set_id(shingles) if len(shingles) else None, len(shingles)
 
     described = fresh_folder(spark, "shingle-sets")
     docs.mapInArrow(
-        lambda batches: write_rows(describe(read_rows(batches)), fields), "doc_id bigint, set_id bigint, n_shingles bigint, signatures array<bigint>"
+        lambda batches: write_rows(describe(read_rows(batches)), fields), "doc_id bigint, set_id bigint, n_shingles bigint"
     ).write.parquet(described)
     sets = spark.read.parquet(described)
     firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"), F.min("n_shingles").alias("size"))
 
+    def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
+        seen: set[int] = set()  # a copy met in the same task needs no signatures of its own
+        for (text,) in rows:
+            shingles = shingle_set(text, words)
+            set_id = _set_id(shingles)
+            if len(shingles) and set_id not in seen:
+                seen.add(set_id)
+                yield set_id, signatures(shingles, percent).tobytes()
+
+    signed = [("set_id", pa.int64()), ("signatures", pa.binary())]
     leader = F.min("set_id").over(Window.partitionBy("signature")).alias("leader")
     meetings = fresh_folder(spark, "shingle-meetings")
     (
-        sets.select("set_id", F.explode("signatures").alias("signature"))
+        docs.select("text")
+        .mapInArrow(lambda batches: map(_as_numbers, write_rows(sign(read_rows(batches)), signed)), "set_id bigint, signatures array<bigint>")
+        .select("set_id", F.explode("signatures").alias("signature"))
         .select("set_id", leader)
         .where("set_id != leader")
         .distinct()
