@@ -82,7 +82,7 @@ def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
         .select("body_hash")
     )
     return (
-        join_in_slices(bodies, candidates, "body_hash", "review_id")
+        join_in_slices(bodies, candidates, "body_hash", "review_id", "left_semi")
         .groupBy("review_body")
         .agg(
             F.count_distinct("review_id").alias("review_count"),

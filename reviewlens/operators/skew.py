@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 SLICES = 16
 
 
-def join_in_slices(rows: DataFrame, values: DataFrame, key: str, spread: str) -> DataFrame:
+def join_in_slices(rows: DataFrame, values: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
     """``rows`` joined with ``values``, which has one row for each ``key``.
 
     The rows of a key are dealt to slices by a hash of their column
@@ -17,4 +17,4 @@ def join_in_slices(rows: DataFrame, values: DataFrame, key: str, spread: str) ->
     """
     sliced = rows.withColumn("_slice", F.pmod(F.xxhash64(spread), F.lit(SLICES)).cast("int"))
     copies = values.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))))
-    return sliced.join(copies, [key, "_slice"]).drop("_slice")
+    return sliced.join(copies, [key, "_slice"], how).drop("_slice")
