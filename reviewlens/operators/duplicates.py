@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.breakdowns import word_count
+from reviewlens.operators.components import connected_components
 from reviewlens.operators.skew import join_in_slices
 from reviewlens.schema import CLEAN_COLUMNS
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
@@ -92,6 +94,30 @@ def copied_review_texts(reviews_with_body: DataFrame) -> DataFrame:
     )
 
 
+def copied_text_rings(reviews_with_body: DataFrame, min_words: int = 25) -> DataFrame:
+    """Customers tied together by posting the same texts, directly or through others.
+
+    Texts of fewer than ``min_words`` words agree by chance and are left out.
+    Each text links its posters to the smallest of them, so a text posted
+    very often costs one link per poster, and texts travel as digests.
+    """
+    posts = (
+        reviews_with_body.where(F.col("customer_id").isNotNull() & (word_count(F.col("review_body")) >= min_words))
+        .select("customer_id", F.sha2("review_body", 256).alias("text"))
+        .distinct()
+    )
+    shared = posts.groupBy("text").agg(F.min("customer_id").alias("first"), _count().alias("posters")).where("posters > 1")
+    copied = join_in_slices(posts, shared, "text", "customer_id")
+    rings = connected_components(copied.select(F.col("customer_id").alias("a"), F.col("first").alias("b")))
+    sizes = rings.groupBy("component").agg(_count().alias("ring_size"))
+    texts = copied.groupBy(F.col("customer_id").alias("node")).agg(_count().alias("copied_texts"))
+    return (
+        join_in_slices(rings, sizes, "component", "node")
+        .join(texts, "node")
+        .select(F.col("node").alias("customer_id"), F.col("component").alias("ring_id"), "ring_size", "copied_texts")
+    )
+
+
 # The same query restated in SQL (DuckDB dialect) over review_rows, continuing the cleaning CTEs.
 _ELEVEN = ", ".join(CLEAN_COLUMNS)
 

@@ -70,6 +70,27 @@ def merge_versions(*candidates: DataFrame) -> DataFrame:
     return winner.select("review_id", *[F.col(f"v.{c}").alias(c) for c in payload], "priority")
 
 
+def newer_versions(current: DataFrame, *updates: DataFrame) -> DataFrame:
+    """The winning updates of reviews that ``current`` lacks or holds in an older version."""
+    held = current.select("review_id", F.col("priority").alias("held"))
+    winners = merge_versions(*updates).join(held, "review_id", "left")
+    return winners.where(F.col("held").isNull() | (F.col("priority") > F.col("held"))).drop("held")
+
+
+def with_latest_votes(current: DataFrame, observations: DataFrame) -> DataFrame:
+    """Clean columns of current reviews with votes and helpfulness from each one's latest observation.
+
+    A delivered version already has the votes of its delivery, so only later
+    observations replace them.
+    """
+    merged = current.join(latest_votes(observations), "review_id", "left")
+    observed = F.col("votes_as_of").isNotNull() & (
+        (F.col("origin") == "rows") | (F.col("votes_as_of") > F.col("priority.delivered_at"))
+    )
+    votes = {f"{kind}_votes": F.when(observed, F.col(f"obs_{kind}")).otherwise(F.col(f"{kind}_votes")) for kind in ("helpful", "total")}
+    return merged.withColumns(votes).withColumn("helpfulness_ratio", helpfulness(F.col("helpful_votes"), F.col("total_votes"))).select(*CLEAN_COLUMNS)
+
+
 def latest_votes(snapshots: DataFrame) -> DataFrame:
     """Per review id, the latest usable vote observation.
 
@@ -129,7 +150,7 @@ def current_helpfulness_by_rating(clean_rows: DataFrame, snapshots: DataFrame, m
         current.where(F.col("total_votes") >= min_votes)
         .groupBy("star_rating")
         .agg(
-            F.count_distinct("review_id").alias("review_count"),
+            F.count(F.lit(1)).alias("review_count"),
             mean_of_ratios("helpfulness_ratio", 3).alias("average_helpfulness"),
         )
         .orderBy("star_rating")

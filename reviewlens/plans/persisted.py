@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import reports, upserts
+from reviewlens.operators import reports, upserts, vote_history
 from reviewlens.operators.sampling import head_sample
 from reviewlens.operators.cleaning import clean_reviews
+from reviewlens.plans.versions import publish, read_latest
 from reviewlens.plans.workspace import fresh_folder, stable_folder
 from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from reviewlens.sources.csv_sink import read_csv, write_report, write_table_csv
 from reviewlens.sources.feed import distinct_lines, parse_lines
-from reviewlens.sources.tables import read_review_feed, read_review_rows
+from reviewlens.sources.tables import read_review_feed, read_review_rows, read_vote_snapshots
 
 
 def month_partitioned(reviews: DataFrame) -> DataFrame:
@@ -98,15 +99,87 @@ def clean_feed_records(lines: DataFrame) -> DataFrame:
     return clean_reviews(parsed, keep=("feed_file", "line_no", "delivered_at"))
 
 
-def merge_reviews_table(spark: SparkSession, current: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Merge ``updates`` into ``current`` by review id and write the result to ``path``."""
-    upserts.merge_versions(current, updates).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def merge_reviews_table(spark: SparkSession, table_dir: str, source: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the current-reviews table at ``table_dir`` and return its rows.
 
-
-def current_reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current version of every review after merging the feed into the source rows."""
+    A table that does not exist yet starts from ``source``. Later merges only
+    compare the updates with the table: reviews that they do not touch are
+    copied to the new version as they are, and without newer updates no
+    version is written.
+    """
+    current = read_latest(spark, table_dir)
+    if current is None:
+        return publish(spark, table_dir, upserts.merge_versions(source, updates))
+    newer = fresh_folder(spark, "newer-reviews")
+    upserts.newer_versions(current, updates).write.parquet(newer)
+    changed = spark.read.parquet(newer)
+    if changed.isEmpty():
+        return current
+    return publish(spark, table_dir, current.join(changed, "review_id", "left_anti").unionByName(changed))
+
+
+def _merged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = upserts.versions_from_rows(clean_reviews(read_review_rows(spark, data_dir), keep=("line_no",)))
     feed = upserts.versions_from_feed(clean_feed_records(read_review_feed(spark, data_dir)))
-    merged = merge_reviews_table(spark, rows, feed, fresh_folder(spark, "current-reviews"))
-    return merged.select(*upserts.CURRENT_COLUMNS, "origin")
+    return merge_reviews_table(spark, stable_folder(spark, "current-reviews", data_dir), rows, feed)
+
+
+def current_reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current version of every review after merging the feed into the stored reviews."""
+    return _merged_reviews(spark, data_dir).select(*upserts.CURRENT_COLUMNS, "origin")
+
+
+def merge_observations(spark: SparkSession, table_dir: str, snapshots: DataFrame) -> DataFrame:
+    """Merge vote observations into the table of them at ``table_dir`` and return its rows."""
+    observed = snapshots.select("review_id", "captured_at", "helpful_votes", "total_votes")
+    stored = read_latest(spark, table_dir)
+    if stored is None:
+        return publish(spark, table_dir, vote_history.vote_observations(observed))
+    merged = vote_history.vote_observations(stored, observed)
+    if merged.join(stored, merged.columns, "left_anti").isEmpty():
+        return stored
+    return publish(spark, table_dir, merged)
+
+
+def _merged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge_observations(spark, stable_folder(spark, "vote-observations", data_dir), read_vote_snapshots(spark, data_dir))
+
+
+def review_vote_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's vote counts as dated intervals, after merging the latest observations."""
+    return vote_history.review_vote_history(_merged_observations(spark, data_dir))
+
+
+REFRESHED_REPORTS = {
+    "rating_distribution": reports.rating_distribution,
+    "sentiment_summary": reports.sentiment_summary,
+    "verified_purchase_analysis": reports.verified_purchase_analysis,
+    "helpfulness_by_rating": reports.helpfulness_by_rating,
+    "monthly_review_trend": reports.monthly_review_trend,
+}
+
+
+def refresh_reports(spark: SparkSession, current: DataFrame, output_dir: str) -> DataFrame:
+    """Write the full-data reports of ``current`` reviews, one CSV folder each; their values in long form.
+
+    Columns: report, group_value (the report row's first column), measure and value.
+    """
+    values = None
+    for name, build in REFRESHED_REPORTS.items():
+        report = build(current)
+        write_report(report, f"{output_dir}/{name}")
+        group, *measures = report.columns
+        named = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]
+        written = read_csv(spark, f"{output_dir}/{name}", report.schema)
+        long = written.select(F.lit(name).alias("report"), F.col(group).cast("string").alias("group_value"), F.inline(F.array(*named)))
+        values = long if values is None else values.unionByName(long)
+    write_report(reports.top_products_full(current), f"{output_dir}/top_products_full")
+    return values
+
+
+def current_reports_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge new deliveries and vote observations, then recompute the reports on the current reviews."""
+    voted = upserts.with_latest_votes(_merged_reviews(spark, data_dir), _merged_observations(spark, data_dir))
+    folder = fresh_folder(spark, "voted-reviews")
+    voted.write.parquet(folder)
+    return refresh_reports(spark, spark.read.parquet(folder), stable_folder(spark, "current-reports", data_dir))

@@ -15,6 +15,7 @@ from reviewlens.operators import (
     approximate,
     breakdowns,
     cleaning,
+    comparisons,
     duplicates,
     entities,
     feed_quality,
@@ -307,6 +308,23 @@ def copied_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.copied_review_texts(_clean(spark, data_dir, keep=("review_body",)))
 
 
+def copied_text_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of reviewer accounts that posted the same texts."""
+    return duplicates.copied_text_rings(_clean(spark, data_dir, keep=("review_body",)))
+
+
+# Comparisons --------------------------------------------------------------
+
+def complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product category, the words most typical of negative reviews."""
+    return comparisons.complaint_words(_clean(spark, data_dir, keep=("product_category", "review_body")))
+
+
+def verified_gap_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verified less unverified rating and helpfulness, overall and among alike reviews."""
+    return comparisons.verified_gap_adjusted(_clean(spark, data_dir, keep=("review_body",)))
+
+
 # Approximate --------------------------------------------------------------
 
 def approx_dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:

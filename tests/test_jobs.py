@@ -93,9 +93,13 @@ def test_current_reviews_merge_matches_plain_rules_and_is_idempotent(spark, data
     clean_rows = clean_reviews(read_review_rows(spark, data_dir), keep=("line_no",))
     feed = persisted.clean_feed_records(read_review_feed(spark, data_dir))
     rows_v, feed_v = upserts.versions_from_rows(clean_rows), upserts.versions_from_feed(feed)
-    merged = persisted.merge_reviews_table(spark, rows_v, feed_v, f"{scratch}/v1")
-    again = persisted.merge_reviews_table(spark, merged, feed_v, f"{scratch}/v2")
+    merged = persisted.merge_reviews_table(spark, f"{scratch}/table", rows_v, feed_v)
+    again = persisted.merge_reviews_table(spark, f"{scratch}/table", rows_v, feed_v)
     assert_same_rows(rows(again), rows(merged))
+    assert spark.read.parquet(f"{scratch}/table/log").count() == 1  # nothing newer, so no new version
+    in_parts = persisted.merge_reviews_table(spark, f"{scratch}/parts", rows_v, feed_v.where("priority.line_no % 2 = 0"))
+    in_parts = persisted.merge_reviews_table(spark, f"{scratch}/parts", rows_v, feed_v)
+    assert_same_rows(rows(in_parts), rows(merged))
 
     best = {}
     for r in feed.collect():

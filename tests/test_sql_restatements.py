@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from reviewlens.operators import breakdowns, cleaning, duplicates, entities, profile, reports, sampling, upserts
-from reviewlens.plans import tables
+from reviewlens.operators import breakdowns, cleaning, comparisons, duplicates, entities, profile, reports, sampling, upserts, vote_history
+from reviewlens.plans import persisted, tables
 from reviewlens.sources import feed
 
 CASES = [
@@ -61,6 +61,9 @@ CASES = [
     (tables.duplicate_summary, duplicates.DUPLICATE_SUMMARY_SQL),
     (tables.conflicting_review_ids, duplicates.CONFLICTING_REVIEW_IDS_SQL),
     (tables.copied_review_texts, duplicates.COPIED_REVIEW_TEXTS_SQL),
+    (tables.complaint_words, comparisons.COMPLAINT_WORDS_SQL),
+    (tables.verified_gap_adjusted, comparisons.VERIFIED_GAP_ADJUSTED_SQL),
+    (persisted.review_vote_history, vote_history.REVIEW_VOTE_HISTORY_SQL),
     (tables.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
     (tables.vote_snapshot_upsert, upserts.VOTE_SNAPSHOT_UPSERT_SQL),
     (tables.current_helpfulness_by_rating, upserts.CURRENT_HELPFULNESS_BY_RATING_SQL),
