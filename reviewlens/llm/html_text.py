@@ -1,18 +1,20 @@
 """Main text of web pages from their ratio of text to tags.
 
 The page is read as a stream of parser events and cut into lines at block
-elements. A line's ratio is its text length over its number of tags. The
-ratios are smoothed with a Gaussian kernel, so that a short paragraph between
-long ones keeps its neighbours' weight, and split into two clusters by a
-threshold. The containers (article, section, division, table cell) that hold
-lines of the upper cluster are the content regions, and their lines are the
-text. Elements that are never part of an article are left out beforehand.
+elements. Elements that are never part of an article are left out, unless
+they hold the article itself. A line's ratio is its text length over its
+number of tags. The ratios are smoothed with a Gaussian kernel and split into
+two clusters by a threshold. The containers (article, section, division, table
+cell) that hold lines of the upper cluster are the content regions, and their
+lines are the text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,63 +27,104 @@ from reviewlens.sources.tables import read_table
 #: Standard deviation of the Gaussian kernel, in lines.
 SMOOTHING = 1.0
 
-#: Elements whose whole content is not article text.
-LEFT_OUT = frozenset("nav footer aside form script style noscript template iframe svg canvas select button textarea dialog menu head title object".split())
-#: Words in a class, id or role that mark an element as not article text.
+#: Elements whose text is not shown as part of the page.
+HIDDEN = frozenset("script style noscript template iframe svg canvas select button textarea title object".split())
+#: Elements that are not article text, unless they hold the article.
+LEFT_OUT = frozenset("nav footer aside form dialog menu".split())
+#: Classes, ids and roles of such elements, always compared as a whole: "has-sidebar" is no sidebar.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
-    "header menu modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads ad-banner ad-container ad-slot ad-wrapper advert advertisement adsbygoogle banner breadcrumb breadcrumbs comment comments comment-form "
+    "comment-list comments-area comments-section complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
+    "disqus disqus-thread footer page-footer site-footer main-menu main-nav main-navigation menu modal nav navbar navigation nav-menu site-nav "
+    "site-navigation top-nav newsletter newsletter-signup popup promo related related-articles related-posts search share share-buttons sharing "
+    "sidebar left-sidebar right-sidebar social social-links social-share sponsor sponsored subscribe widget widget-area".split()
 )
+#: Names of a page's header; within an article they mark its headline or a table's head.
+HEADER_NAMES = frozenset("header page-header site-header masthead".split())
+ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset("html body main article section div td th header figure details".split())
+#: Other elements that are noted for what they hold.
+PARTS = frozenset("section header figure details table ul ol dl h1 pre code".split())
 BLOCKS = CONTAINERS | frozenset(
-    "address blockquote caption center dd dl dt fieldset figcaption h1 h2 h3 h4 h5 h6 hr legend li ol p pre table tbody tfoot thead tr ul".split()
+    "address blockquote caption center dd dl dt fieldset figcaption form nav aside footer h1 h2 h3 h4 h5 h6 hr legend li ol p pre table tbody tfoot thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_NAME_WORDS = re.compile(r"[a-z]+")
+#: Open elements that a block ends when their own end tag is missing; any block ends a paragraph.
+ENDS = {
+    "li": ("p", "li"),
+    "dt": ("p", "dt", "dd"),
+    "dd": ("p", "dt", "dd"),
+    "td": ("p", "td", "th"),
+    "th": ("p", "td", "th"),
+    "tr": ("p", "td", "th", "tr"),
+}
 _SPACE = re.compile(r"\s+")
 
 
-class _Lines(HTMLParser):
-    """Collects (text, tags, container) for each line between block elements."""
+@dataclass(slots=True)
+class _Element:
+    tag: str
+    parent: int
+    marked: bool = False  # looks like something to leave out
+    within_marked: bool = False
+    hidden: bool = False
+    article: bool = False
+    in_article: bool = False
+    in_code: bool = False
+
+
+class _Page(HTMLParser):
+    """Collects the elements that matter and the lines between block elements, each as pieces of (element, text)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, int, bool]] = []  # element, container number, left out
-        self.pieces: list[str] = []
+        self.elements = [_Element("", 0)]  # parents come before their children
+        self.lines: list[tuple[list[tuple[int, str]], int]] = []
+        self.open = [0]
+        self.pieces: list[tuple[int, str]] = []
         self.tags = 0
-        self.containers = 0
-        self.article = 0
 
     def end_line(self) -> None:
-        text = _SPACE.sub(" ", "".join(self.pieces)).strip()
-        if text:
-            self.lines.append((text, self.tags, self.open[-1][1] if self.open else 0))
+        if self.pieces:
+            self.lines.append((self.pieces, self.tags))
         self.pieces, self.tags = [], 0
 
-    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in LEFT_OUT or tag == "header" and not self.article:
+    def _is_marked(self, tag: str, names: set[str], outer: _Element) -> bool:
+        if tag in LEFT_OUT or tag == "header" and not outer.in_article:
             return True
-        if tag in ("html", "body", "main", "article"):
+        if tag in ("html", "body") or outer.in_code:
             return False
-        return any(
-            name in ("class", "id", "role") and value and not LEFT_OUT_NAMES.isdisjoint(_NAME_WORDS.findall(value.lower())) for name, value in attrs
-        )
+        return not LEFT_OUT_NAMES.isdisjoint(names) or not outer.in_article and not HEADER_NAMES.isdisjoint(names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
+            ended = ENDS.get(tag, ("p",))
+            while self.elements[self.open[-1]].tag in ended:
+                self.open.pop()
         elif tag == "br":
-            self.pieces.append(" ")
+            self.pieces.append((self.open[-1], " "))
         if tag in VOID:
             return
-        outer = self.open[-1] if self.open else ("", 0, False)
-        left_out = outer[2] or self._is_left_out(tag, attrs)
-        if tag in CONTAINERS or left_out:
-            self.containers += 1
-            self.article += tag in ("article", "main")
-            self.open.append((tag, self.containers if tag in CONTAINERS else outer[1], left_out))
+        outer = self.elements[self.open[-1]]
+        names = {n for name, value in attrs if name in ("class", "id", "role") and value for n in value.lower().replace("_", "-").split()}
+        article = tag in ARTICLES or ("role", "main") in attrs
+        marked = not article and self._is_marked(tag, names, outer)
+        if marked or article or outer.within_marked or outer.hidden or tag in CONTAINERS or tag in PARTS or tag in HIDDEN:
+            self.open.append(len(self.elements))
+            self.elements.append(
+                _Element(
+                    tag,
+                    self.open[-2],
+                    marked,
+                    marked or outer.within_marked,
+                    outer.hidden or tag in HIDDEN,
+                    article,
+                    outer.in_article or article,
+                    outer.in_code or tag in ("pre", "code"),
+                )
+            )
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -92,15 +135,14 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self.article -= sum(name in ("article", "main") for name, _, _ in self.open[depth:])
+        for depth in range(len(self.open) - 1, 0, -1):
+            if self.elements[self.open[depth]].tag == tag:
                 del self.open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
-            self.pieces.append(data)
+        if not self.elements[self.open[-1]].hidden:
+            self.pieces.append((self.open[-1], data))
 
 
 def smooth(ratios: np.ndarray) -> np.ndarray:
@@ -110,18 +152,65 @@ def smooth(ratios: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), "valid")
 
 
+def _left_out(page: _Page) -> list[bool]:
+    """Whether each element is left out: it or one around it is marked and does not hold the article."""
+    elements = page.elements
+    marks, left_out = [0] * len(elements), [False] * len(elements)
+    for i, element in enumerate(elements):
+        marks[i] = marks[element.parent] + element.marked
+    pieces = [(i, len(text.strip())) for line, _ in page.lines for i, text in line if not text.isspace()]
+    with_text = set()
+    for i, _ in pieces:
+        while i not in with_text:
+            with_text.add(i)
+            i = elements[i].parent
+    articles = [i for i in with_text if elements[i].article]
+    holders = set()
+    if articles:
+        # Articles under more marks than others are comments or teasers.
+        least = min(marks[i] for i in articles)
+        for i in articles:
+            while marks[i] and marks[i] <= least and i not in holders:
+                holders.add(i)
+                i = elements[i].parent
+    else:
+        # A form around most of the text is the page's own.
+        outside, forms = 0, Counter()
+        for i, size in pieces:
+            if not marks[i]:
+                outside += size
+            elif marks[i] == 1:
+                while not elements[i].marked:
+                    i = elements[i].parent
+                forms[i] += size
+        holders = {i for i, size in forms.items() if elements[i].tag == "form" and size > outside}
+    for i, element in enumerate(elements):
+        left_out[i] = left_out[element.parent] or element.marked and i not in holders
+    return left_out
+
+
 def main_text(html: str | None) -> str:
     """The page's article, blocks joined by an empty line; empty if the page has no text."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    if not parser.lines:
+    page = _Page()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    elements, left_out = page.elements, _left_out(page)
+    lines = []
+    for pieces, tags in page.lines:
+        kept = [(i, text) for i, text in pieces if not left_out[i]]
+        text = _SPACE.sub(" ", "".join(text for _, text in kept)).strip()
+        if text:
+            lines.append((text, tags, next(i for i, text in kept if text and not text.isspace())))
+    if not lines:
         return ""
-    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in parser.lines]))
+    ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
     threshold = min(ratios.std(), ratios.max())
-    content = {container for (_, _, container), ratio in zip(parser.lines, ratios, strict=True) if ratio >= threshold}
-    return "\n\n".join(text for text, _, container in parser.lines if container in content)
+    containers = [i if element.tag in CONTAINERS else 0 for i, element in enumerate(elements)]
+    for i, element in enumerate(elements):
+        containers[i] = containers[i] or containers[element.parent]
+    content = {containers[i] for (_, _, i), ratio in zip(lines, ratios, strict=True) if ratio >= threshold}
+    return "\n\n".join(text for text, _, i in lines if containers[i] in content)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

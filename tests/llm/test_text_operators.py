@@ -172,6 +172,15 @@ def test_main_text_of_a_page():
     assert [html_text.main_text(html) for html in (None, "", "<p>", "<<<>>")][:3] == ["", "", ""]
 
 
+def test_elements_around_the_article_are_kept():
+    words = "Words of a made-up article that go on. " * 9
+    article = f"<article><header class='entry-header'><h1>Headline</h1></header><p>{words}</article>"
+    for around in ("<div class='content has-sidebar'>", "<div id='page' class='no-header'>", "<form action=/>", "<div class=widget>"):
+        page = f"<body>{around}<nav><a href=/>Home</a></nav>{article}<div class='sidebar'><article>{words}</article></div>"
+        assert html_text.main_text(page) == f"Headline\n\n{words.strip()}"
+    assert html_text.main_text(f"<form><div><h1>Headline</h1><p>{words}</div><footer>Us</footer></form>") == f"Headline\n\n{words.strip()}"
+
+
 def test_lattice_sums_all_segmentations():
     model = lattice_lm.PieceModel({"▁": -3.0, "a": -2.0, "b": -2.5, "▁a": -2.2, "ab": -3.0, "▁ab": -4.0}, -6.0, -1.0)
     paths = [-4.0, -2.2 - 2.5, -3.0 - 3.0, -3.0 - 2.0 - 2.5]
