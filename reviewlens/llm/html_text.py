@@ -4,16 +4,16 @@ The page is read as a stream of parser events and cut into lines at block
 elements. Elements that are never part of an article are left out, unless
 they hold the article itself. A line's ratio is its text length over its
 number of tags. The ratios are smoothed with a Gaussian kernel and split into
-two clusters by a threshold. The containers (article, section, division, table
-cell) that hold lines of the upper cluster are the content regions, and their
-lines are the text.
+two clusters by a threshold. The lines of the upper cluster show where the
+article is: in the article or main element that holds them, otherwise in
+their closest common container. All lines there are the text, however short.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -43,7 +43,7 @@ LEFT_OUT_NAMES = frozenset(
 HEADER_NAMES = frozenset("header page-header site-header masthead".split())
 ARTICLES = frozenset(("article", "main"))
 CONTAINERS = frozenset("html body main article section div td th header figure details".split())
-#: Other elements that are noted for what they hold.
+#: Containers and lists that are only a part of the article around them.
 PARTS = frozenset("section header figure details table ul ol dl h1 pre code".split())
 BLOCKS = CONTAINERS | frozenset(
     "address blockquote caption center dd dl dt fieldset figcaption form nav aside footer h1 h2 h3 h4 h5 h6 hr legend li ol p pre table tbody tfoot thead tr ul".split()
@@ -189,6 +189,30 @@ def _left_out(page: _Page) -> list[bool]:
     return left_out
 
 
+def _around(elements: list[_Element], chosen: Iterable[int]) -> int:
+    """The closest element around all the chosen ones that is more than a part of an article."""
+    chosen = iter(chosen)
+    region = next(chosen)
+    for i in chosen:
+        while i != region:  # parents have smaller numbers
+            i, region = (elements[i].parent, region) if i > region else (i, elements[region].parent)
+    while elements[region].tag in PARTS:
+        region = elements[region].parent
+    return region
+
+
+def _region(elements: list[_Element], dense: list[tuple[int, int]]) -> int:
+    """The element that holds the article, from the (element, text length) of the dense lines."""
+    articles, inside = set(), 0
+    for i, size in dense:
+        if elements[i].in_article:
+            inside += size
+            while elements[i].in_article:
+                outermost, i = i, elements[i].parent
+            articles.add(outermost)
+    return _around(elements, articles if 2 * inside >= sum(size for _, size in dense) else (i for i, _ in dense))
+
+
 def main_text(html: str | None) -> str:
     """The page's article, blocks joined by an empty line; empty if the page has no text."""
     page = _Page()
@@ -206,11 +230,13 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smooth(np.array([len(text) / max(1, tags) for text, tags, _ in lines]))
     threshold = min(ratios.std(), ratios.max())
-    containers = [i if element.tag in CONTAINERS else 0 for i, element in enumerate(elements)]
+    region = _region(elements, [(i, len(text)) for (text, _, i), ratio in zip(lines, ratios, strict=True) if ratio >= threshold])
+    within = [i == region for i in range(len(elements))]
     for i, element in enumerate(elements):
-        containers[i] = containers[i] or containers[element.parent]
-    content = {containers[i] for (_, _, i), ratio in zip(lines, ratios, strict=True) if ratio >= threshold}
-    return "\n\n".join(text for text, _, i in lines if containers[i] in content)
+        within[i] = within[i] or within[element.parent]
+    first = next(n for n, (_, _, i) in enumerate(lines) if within[i])
+    # A headline above the region is the article's, too.
+    return "\n\n".join(text for n, (text, _, i) in enumerate(lines) if within[i] or n < first and elements[i].tag == "h1")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

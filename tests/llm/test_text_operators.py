@@ -181,6 +181,15 @@ def test_elements_around_the_article_are_kept():
     assert html_text.main_text(f"<form><div><h1>Headline</h1><p>{words}</div><footer>Us</footer></form>") == f"Headline\n\n{words.strip()}"
 
 
+def test_short_parts_of_an_article_are_kept():
+    paragraph = "<p>" + "made up " * 62 + "</p>"
+    table = "<table>" + "".join(f"<tr><td>cell {i}<td>{i}" for i in range(6)) + "</table>"
+    section = "<section><h2>Parts</h2><ul>" + "".join(f"<li>A line of about forty letters, number {i}" for i in range(6)) + "</ul></section>"
+    for tag in ("article", "div"):
+        text = html_text.main_text(f"<body><nav>Home</nav><{tag}>{paragraph * 6}{table}{paragraph * 6}{section}</{tag}><footer>Us</footer>")
+        assert len(text.split("\n\n")) == 12 + 12 + 7
+
+
 def test_lattice_sums_all_segmentations():
     model = lattice_lm.PieceModel({"▁": -3.0, "a": -2.0, "b": -2.5, "▁a": -2.2, "ab": -3.0, "▁ab": -4.0}, -6.0, -1.0)
     paths = [-4.0, -2.2 - 2.5, -3.0 - 3.0, -3.0 - 2.0 - 2.5]
