@@ -1,7 +1,7 @@
 """Keeping a current view of each review as new versions and votes arrive.
 
-Both merges pick one winning row per review id with ``max_by`` over a
-priority struct. That is a hash aggregate with map-side partial
+Both merges pick one winning row per review id by the greatest priority
+struct. That is a hash aggregate with map-side partial
 aggregation: repeated observations of one popular review collapse inside
 each task before the shuffle, and the winner does not depend on arrival
 order, so merging the same input twice changes nothing.
@@ -57,24 +57,30 @@ def merge_versions(*candidates: DataFrame) -> DataFrame:
 
     Any feed record beats any source row; among feed records the latest
     delivery, then the larger file name, then the larger line number win;
-    among source rows the larger line number wins. The result keeps the
-    priority, so it can itself be merged with later versions.
+    among source rows the larger line number wins; the values themselves
+    decide between versions of the same place. The result keeps the priority,
+    so it can itself be merged with later versions.
     """
     union = candidates[0]
     for more in candidates[1:]:
         union = union.unionByName(more)
     payload = [c for c in union.columns if c not in ("review_id", "priority")]
-    winner = union.groupBy("review_id").agg(
-        F.max_by(F.struct(*payload), F.col("priority")).alias("v"), F.max("priority").alias("priority")
-    )
-    return winner.select("review_id", *[F.col(f"v.{c}").alias(c) for c in payload], "priority")
+    winner = union.groupBy("review_id").agg(F.max(F.struct("priority", *payload)).alias("v"))
+    return winner.select("review_id", *[F.col(f"v.{c}").alias(c) for c in (*payload, "priority")])
 
 
 def newer_versions(current: DataFrame, *updates: DataFrame) -> DataFrame:
-    """The winning updates of reviews that ``current`` lacks or holds in an older version."""
-    held = current.select("review_id", F.col("priority").alias("held"))
+    """The winning updates of reviews that ``current`` lacks or holds in an older version.
+
+    A version that was corrected in place counts as newer, and so does any
+    other source row than the one that ``current`` holds.
+    """
+    fields = [c for c in current.columns if c != "review_id"]
+    held = current.select("review_id", F.struct(*fields).alias("held"))
     winners = merge_versions(*updates).join(held, "review_id", "left")
-    return winners.where(F.col("held").isNull() | (F.col("priority") > F.col("held"))).drop("held")
+    same_place = F.col("priority").eqNullSafe(F.col("held.priority")) | (F.greatest("priority.from_feed", "held.priority.from_feed") == 0)
+    corrected = same_place & ~F.struct(*fields).eqNullSafe(F.col("held"))
+    return winners.where(F.col("held").isNull() | (F.col("priority") > F.col("held.priority")) | corrected).drop("held")
 
 
 def with_latest_votes(current: DataFrame, observations: DataFrame) -> DataFrame:

@@ -100,18 +100,18 @@ def clean_feed_records(lines: DataFrame) -> DataFrame:
 
 
 def merge_reviews_table(spark: SparkSession, table_dir: str, source: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the current-reviews table at ``table_dir`` and return its rows.
+    """Merge ``source`` and ``updates`` into the current-reviews table at ``table_dir`` and return its rows.
 
-    A table that does not exist yet starts from ``source``. Later merges only
-    compare the updates with the table: reviews that they do not touch are
-    copied to the new version as they are, and without newer updates no
-    version is written.
+    Rows added to the source or corrected in it since the last merge count
+    like updates; reviews that it no longer has stay. Reviews without a newer
+    version are copied as they are, and if there is none at all, no version
+    of the table is written.
     """
     current = read_latest(spark, table_dir)
     if current is None:
         return publish(spark, table_dir, upserts.merge_versions(source, updates))
     newer = fresh_folder(spark, "newer-reviews")
-    upserts.newer_versions(current, updates).write.parquet(newer)
+    upserts.newer_versions(current, source, updates).write.parquet(newer)
     changed = spark.read.parquet(newer)
     if changed.isEmpty():
         return current

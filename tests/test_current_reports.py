@@ -27,6 +27,21 @@ def test_late_observations_find_their_place(spark, scratch):
     assert spark.read.parquet(f"{scratch}/log").count() == 2
 
 
+def test_source_rows_added_or_corrected_later_reach_the_table(spark, scratch):
+    rows = "review_id string, star_rating int, origin string, priority struct<from_feed int, delivered_at timestamp_ntz, feed_file string, line_no bigint>"
+
+    def versions(*found):
+        return spark.createDataFrame([(i, stars, "feed" if day else "rows", (int(bool(day)), day and at(day), day and "f", line)) for i, stars, day, line in found], rows)
+
+    feed = versions(("R2", 5, 1, 1))
+    persisted.merge_reviews_table(spark, scratch, versions(("R1", 1, None, 1), ("R2", 1, None, 2), ("R3", 3, None, 9)), feed)
+    source = versions(("R1", 2, None, 1), ("R2", 2, None, 2), ("R3", 4, None, 3), ("R4", 4, None, 4))
+    for _ in range(2):
+        merged = persisted.merge_reviews_table(spark, scratch, source, feed)
+    assert {r.review_id: r.star_rating for r in merged.collect()} == {"R1": 2, "R2": 5, "R3": 4, "R4": 4}
+    assert spark.read.parquet(f"{scratch}/log").count() == 2
+
+
 def test_rings_follow_chains_of_copied_texts(spark):
     long = " ".join(["word"] * 25)
     posts = [("c", f"{long} x"), ("b", f"{long} x"), ("b", f"{long} y"), ("a", f"{long} y"), ("a", f"{long} y"),
