@@ -257,6 +257,7 @@ def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(df.select("doc_id", "text"), df.where("doc_id < 480").select("doc_id", "toxic"))
     assert np.mean([(model.probability(t) >= toxicity.THRESHOLD) == bool(toxic) for i, t, toxic in rows if i >= 480]) > 0.95
+    assert all(model.probability(t) >= toxicity.THRESHOLD for t in ("badword", "Awfulword badword!", "badword awfulword badword"))
     assert toxicity.score(odd_docs, model).where("score between 0 and 1").count() == len(ODD_TEXTS) + 1
     assert 0 <= toxicity.fit(no_docs, df.select("doc_id", "toxic").limit(0)).probability("any text") <= 1
 
