@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens.llm.rows import read_rows, write_rows
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.plans.workspace import fresh_folder
 from reviewlens.sources.tables import read_table
 
@@ -32,6 +33,8 @@ DICTIONARY_PAGES = 500
 DICTIONARY_BYTES = 64 << 10
 ARCHIVE_BYTES = 32 << 20
 LEVEL = 3
+#: The decoder hands back what follows a frame, so it is fed an archive in slices of this size.
+SLICE_BYTES = 64 << 10
 RECORD_ID = "urn:page:{}"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CAPTURED = "1970-01-01T00:00:00Z"
@@ -106,12 +109,14 @@ def read_archive(data: bytes) -> Iterator[bytes]:
             continue
         if magic != ZSTD_MAGIC:
             raise ValueError(f"no frame at byte {at}")
-        frame = decoder.decompressobj()
-        record = frame.decompress(view[at:])
-        if not frame.eof:
-            raise ValueError("archive ends inside a frame")
-        at = len(data) - len(frame.unused_data)
-        yield record
+        frame, parts = decoder.decompressobj(), []
+        while not frame.eof:
+            if at == len(data):
+                raise ValueError("archive ends inside a frame")
+            parts.append(frame.decompress(view[at : at + SLICE_BYTES]))
+            at = min(at + SLICE_BYTES, len(data))
+        at -= len(frame.unused_data)
+        yield b"".join(parts)
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
@@ -130,13 +135,14 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """Write one record for each row of ``pages`` (page_id, url, html) to archives in the new folder ``folder``.
 
     Of pages with equal payloads the one with the largest id is the response
-    and the others are revisits of it. A null payload is an empty one.
+    and the others are revisits of it. A null payload is an empty one. Repeated
+    rows each get their own record; other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("same"))
     originals = pages.groupBy("same").agg(F.max("page_id").alias("original"), F.sum(F.length("payload")).alias("bytes"))
     archives = 1 + int(originals.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES
-    records = pages.join(originals.select("same", "original"), "same").select(
+    records = join_in_slices(pages, originals.select("same", "original"), "same", "page_id").select(
         "page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to")
     )
     dictionary = train_dictionary(pages.select("page_id", F.col("payload").cast("string").alias("html")))
