@@ -139,23 +139,31 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     rows each get their own record; other columns are ignored.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("same"))
-    originals = pages.groupBy("same").agg(F.max("page_id").alias("original"), F.sum(F.length("payload")).alias("bytes"))
-    archives = 1 + int(originals.agg(F.sum("bytes")).first()[0] or 0) // ARCHIVE_BYTES
-    records = join_in_slices(pages, originals.select("same", "original"), "same", "page_id").select(
-        "page_id", "url", "payload", F.when(F.col("original") != F.col("page_id"), F.col("original")).alias("refers_to")
-    )
+    pages = pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha2(payload, 256)).alias("same"))
+    copies = pages.groupBy("same").agg(F.max("page_id").alias("original"), F.count("*").alias("pages")).where("pages > 1").drop("pages")
+    revisits = join_in_slices(pages.select("page_id", "same"), copies, "same", "page_id").where("page_id != original").distinct()
+    archives = 1 + int(pages.agg(F.sum(F.length("payload"))).first()[0] or 0) // ARCHIVE_BYTES
     dictionary = train_dictionary(pages.select("page_id", F.col("payload").cast("string").alias("html")))
 
     def compress(rows: Iterator[tuple]) -> Iterator[tuple]:
         yield (struct.pack("<II", DICTIONARY_MAGIC, len(dictionary)) + dictionary,)
         data = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         encoder = zstandard.ZstdCompressor(level=LEVEL, dict_data=data)
-        for row in rows:
-            yield (encoder.compress(build_record(*row)),)
-
-    frames = records.repartition(archives, "page_id").mapInArrow(
-        lambda batches: write_rows(compress(read_rows(batches)), [("frame", pa.binary())]), "frame binary"
+        revisit = (None, None, None)
+        for page_id, same, original, url, payload in rows:
+            if original is not None:
+                revisit = (page_id, same, original)
+            else:
+                refers_to = revisit[2] if revisit[:2] == (page_id, same) else None
+                yield (encoder.compress(build_record(page_id, url, payload, refers_to)),)
+
+    # What a page refers to travels just ahead of it, so payloads are shuffled once.
+    frames = (
+        pages.unionByName(revisits, allowMissingColumns=True)
+        .repartition(archives, "page_id")
+        .sortWithinPartitions("page_id", "same", F.asc_nulls_last("original"))
+        .select("page_id", "same", "original", "url", "payload")
+        .mapInArrow(lambda batches: write_rows(compress(read_rows(batches)), [("frame", pa.binary())]), "frame binary")
     )
     frames.select(F.col("frame").cast("string")).write.option("lineSep", EMPTY_FRAME.decode("ascii")).text(folder)
 

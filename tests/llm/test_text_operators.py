@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+import zstandard
 
 from reviewlens.llm import (
     byte_bpe,
@@ -162,6 +163,16 @@ def test_damaged_archives_are_refused():
         list(warc_archive.read_archive(b"not an archive"))
 
 
+def test_archive_records_may_be_longer_than_a_slice():
+    pick = np.random.default_rng(6)
+    records = [pick.integers(0, 256, size, np.uint8).tobytes() for size in (0, 1, 200_000, 65_536, 10, 65_537, 3)]
+    encoder = zstandard.ZstdCompressor()
+    data = b"".join(warc_archive.EMPTY_FRAME + encoder.compress(record) for record in records)
+    assert list(warc_archive.read_archive(data)) == records
+    with pytest.raises(ValueError):
+        list(warc_archive.read_archive(data[:-1]))
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
