@@ -27,7 +27,7 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, l
     document, and so do all rows without one; every row is cleaned and keeps
     its other columns (but for any named n_lines or n_dropped, which are replaced).
 
-    Lines travel as 128-bit hashes, so what is shuffled for counting is small.
+    Lines are hashed once, to 128 bits, and written as such, so what is shuffled for counting is small.
     Counts collapse inside each task first. The shared lines are written out
     before they are looked up, so that adaptive execution sees their size and
     splits the rows of a line that is everywhere.
@@ -36,14 +36,17 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, l
     text = F.coalesce("text", F.lit(""))
     keyed = F.struct(F.col("doc_id").alias("_doc"), F.xxhash64(text).alias("_text"))
     key = line_key(F.col("line"))
-    lines = (
+    folder = fresh_folder(spark, "line-hashes")
+    (
         docs.select(keyed.alias("_row"), F.posexplode(F.split(text, "\n")).alias("position", "line"))
         .select("_row.*", "position", F.when(F.char_length(key) >= least_chars, F.unhex(F.md5(key))).alias("hash"))
+        .where("hash is not null")
+        .write.parquet(folder)
     )
+    lines = spark.read.parquet(folder)
     shared = fresh_folder(spark, "shared-lines")
     (
-        lines.where("hash is not null")
-        .select("hash", "_doc")
+        lines.select("hash", "_doc")
         .distinct()
         .groupBy("hash")
         .agg(F.count("*").alias("documents"))
@@ -52,8 +55,7 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, l
         .write.parquet(shared)
     )
     dropped = (
-        lines.where("hash is not null")
-        .join(spark.read.parquet(shared), "hash")
+        lines.join(spark.read.parquet(shared), "hash")
         .groupBy("_doc", "_text")
         .agg(F.sort_array(F.collect_set("position")).alias("_dropped"))
     )
