@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.operators import reports, upserts, vote_history
+from reviewlens.operators import related_products, reports, screening, upserts, vote_history
 from reviewlens.operators.sampling import head_sample
 from reviewlens.operators.cleaning import clean_reviews
-from reviewlens.plans.versions import publish, read_latest
-from reviewlens.plans.workspace import fresh_folder, stable_folder
+from reviewlens.plans.versions import merge_rows, read_latest
+from reviewlens.plans.workspace import fresh_folder, stable_folder, written
 from reviewlens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
 from reviewlens.sources.csv_sink import read_csv, write_report, write_table_csv
 from reviewlens.sources.feed import distinct_lines, parse_lines
@@ -103,19 +103,12 @@ def merge_reviews_table(spark: SparkSession, table_dir: str, source: DataFrame,
     """Merge ``source`` and ``updates`` into the current-reviews table at ``table_dir`` and return its rows.
 
     Rows added to the source or corrected in it since the last merge count
-    like updates; reviews that it no longer has stay. Reviews without a newer
-    version are copied as they are, and if there is none at all, no version
-    of the table is written.
+    like updates; reviews that it no longer has stay. Only the buckets of the
+    table that hold a newer version are written, and none without one.
     """
     current = read_latest(spark, table_dir)
-    if current is None:
-        return publish(spark, table_dir, upserts.merge_versions(source, updates))
-    newer = fresh_folder(spark, "newer-reviews")
-    upserts.newer_versions(current, source, updates).write.parquet(newer)
-    changed = spark.read.parquet(newer)
-    if changed.isEmpty():
-        return current
-    return publish(spark, table_dir, current.join(changed, "review_id", "left_anti").unionByName(changed))
+    newer = upserts.merge_versions(source, updates) if current is None else upserts.newer_versions(current, source, updates)
+    return merge_rows(spark, table_dir, written(newer, "newer-reviews"), ["review_id"])
 
 
 def _merged_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,20 +124,64 @@ def current_reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_observations(spark: SparkSession, table_dir: str, snapshots: DataFrame) -> DataFrame:
     """Merge vote observations into the table of them at ``table_dir`` and return its rows."""
-    observed = snapshots.select("review_id", "captured_at", "helpful_votes", "total_votes")
+    observed = vote_history.vote_observations(snapshots.select("review_id", "captured_at", "helpful_votes", "total_votes"))
     stored = read_latest(spark, table_dir)
-    if stored is None:
-        return publish(spark, table_dir, vote_history.vote_observations(observed))
-    merged = vote_history.vote_observations(stored, observed)
-    if merged.join(stored, merged.columns, "left_anti").isEmpty():
-        return stored
-    return publish(spark, table_dir, merged)
+    if stored is not None:
+        merged = vote_history.vote_observations(stored, observed)
+        observed = merged.join(stored, merged.columns, "left_anti")
+    return merge_rows(spark, table_dir, written(observed, "new-observations"), ["review_id", "captured_at"])
 
 
 def _merged_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_observations(spark, stable_folder(spark, "vote-observations", data_dir), read_vote_snapshots(spark, data_dir))
 
 
+def merge_votes(spark: SparkSession, table_dir: str, clean_rows: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Bring the stored votes of all reviews at ``table_dir`` up to date and return them.
+
+    ``snapshots`` may hold all observations or only new ones; those older than
+    what a review already has are ignored.
+    """
+    votes = upserts.vote_snapshot_upsert(clean_rows, snapshots)
+    stored = read_latest(spark, table_dir)
+    if stored is not None:
+        held = stored.select("review_id", F.struct(*stored.columns).alias("held"))
+        late = F.col("held.votes_as_of") > F.coalesce("votes_as_of", F.lit("0001-01-01").cast("timestamp_ntz"))
+        same = F.struct(*votes.columns).eqNullSafe(F.col("held"))
+        votes = votes.join(held, "review_id", "left").where(F.col("held").isNull() | ~(F.coalesce(late, F.lit(False)) | same)).drop("held")
+    return merge_rows(spark, table_dir, written(votes, "newer-votes"), ["review_id"])
+
+
+def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current votes and helpfulness of every review, after merging the latest observations into the stored ones."""
+    rows = clean_reviews(read_review_rows(spark, data_dir), keep=("line_no",))
+    return merge_votes(spark, stable_folder(spark, "review-votes", data_dir), rows, read_vote_snapshots(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for every customer, written to one table per source that a rerun replaces."""
+    reviews = clean_reviews(read_review_rows(spark, data_dir))
+    related = written(related_products.also_reviewed_products(reviews), "related-products")
+    folder = stable_folder(spark, "recommendations", data_dir)
+    related_products.product_recommendations(reviews, related).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def screen_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
+    """Write the clean reviews that pass the screening to ``kept`` and the others, with their status, to ``set_aside``; all statuses."""
+    statuses = written(screening.review_statuses(reviews), "review-statuses")
+    screened = reviews.join(statuses.select("line_no", "status"), "line_no")
+    screened.where("status = 'kept'").drop("status").write.mode("overwrite").parquet(f"{output_dir}/kept")
+    screened.where("status != 'kept'").write.mode("overwrite").parquet(f"{output_dir}/set_aside")
+    return statuses
+
+
+def screened_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of every product before and after screening; a rerun replaces the screened tables."""
+    reviews = clean_reviews(read_review_rows(spark, data_dir), keep=("line_no", "review_body"))
+    return screening.screened_product_ratings(screen_reviews(reviews, stable_folder(spark, "screened-reviews", data_dir)))
+
+
 def review_vote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's vote counts as dated intervals, after merging the latest observations."""
     return vote_history.review_vote_history(_merged_observations(spark, data_dir))

@@ -18,11 +18,15 @@ from reviewlens.operators import (
     comparisons,
     duplicates,
     entities,
+    fair_ratings,
     feed_quality,
     learning,
     profile,
+    rating_history,
+    related_products,
     reports,
     sampling,
+    similar_titles,
     upserts,
 )
 from reviewlens.plans.persisted import clean_feed_records
@@ -308,6 +312,36 @@ def copied_review_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.copied_review_texts(_clean(spark, data_dir, keep=("review_body",)))
 
 
+def also_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product the ten others whose reviewers overlap most with its own."""
+    return related_products.also_reviewed_products(_clean(spark, data_dir))
+
+
+def leniency_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's mean rating, plain and with the generosity of its reviewers taken out."""
+    return fair_ratings.leniency_adjusted_ratings(_clean(spark, data_dir))
+
+
+def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's busiest 30 days and the ratings inside and outside them."""
+    return rating_history.review_bursts(_clean(spark, data_dir))
+
+
+def rating_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods between which each product's rating level shifted."""
+    return rating_history.rating_change_points(_clean(spark, data_dir))
+
+
+def reviewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each year's new reviewers were active in later years."""
+    return rating_history.reviewer_retention(_clean(spark, data_dir))
+
+
+def similar_product_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product titles that differ by at most two typing errors."""
+    return similar_titles.similar_product_titles(_clean(spark, data_dir))
+
+
 def copied_text_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rings of reviewer accounts that posted the same texts."""
     return duplicates.copied_text_rings(_clean(spark, data_dir, keep=("review_body",)))
@@ -371,15 +405,6 @@ def feed_late_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Votes and versions -------------------------------------------------------
 
-def vote_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the current vote counts as a table keyed by review id; rerunning rewrites it."""
-    clean = _clean(spark, data_dir, keep=("line_no",))
-    current = upserts.vote_snapshot_upsert(clean, read_vote_snapshots(spark, data_dir))
-    path = fresh_folder(spark, "current-votes")
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def current_helpfulness_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Helpfulness by rating on vote counts updated from the latest observations."""
     clean = _clean(spark, data_dir, keep=("line_no",))

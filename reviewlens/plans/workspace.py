@@ -12,7 +12,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,3 +41,10 @@ def stable_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/reviewlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def written(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` as read back from a new table, so that several uses of them share one computation."""
+    folder = fresh_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)

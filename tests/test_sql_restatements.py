@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from reviewlens.operators import breakdowns, cleaning, comparisons, duplicates, entities, profile, reports, sampling, upserts, vote_history
+from reviewlens.operators import breakdowns, cleaning, comparisons, duplicates, entities, profile, rating_history, related_products, reports, sampling, screening, upserts, vote_history
 from reviewlens.plans import persisted, tables
 from reviewlens.sources import feed
 
@@ -63,9 +63,14 @@ CASES = [
     (tables.copied_review_texts, duplicates.COPIED_REVIEW_TEXTS_SQL),
     (tables.complaint_words, comparisons.COMPLAINT_WORDS_SQL),
     (tables.verified_gap_adjusted, comparisons.VERIFIED_GAP_ADJUSTED_SQL),
+    (tables.also_reviewed_products, related_products.ALSO_REVIEWED_PRODUCTS_SQL),
+    (persisted.product_recommendations, related_products.PRODUCT_RECOMMENDATIONS_SQL),
+    (persisted.screened_product_ratings, screening.SCREENED_PRODUCT_RATINGS_SQL),
+    (tables.review_bursts, rating_history.REVIEW_BURSTS_SQL),
+    (tables.reviewer_retention, rating_history.REVIEWER_RETENTION_SQL),
     (persisted.review_vote_history, vote_history.REVIEW_VOTE_HISTORY_SQL),
     (tables.feed_header_check, feed.FEED_HEADER_CHECK_SQL),
-    (tables.vote_snapshot_upsert, upserts.VOTE_SNAPSHOT_UPSERT_SQL),
+    (persisted.vote_snapshot_upsert, upserts.VOTE_SNAPSHOT_UPSERT_SQL),
     (tables.current_helpfulness_by_rating, upserts.CURRENT_HELPFULNESS_BY_RATING_SQL),
 ]
 
