@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.id_filter import rows_with
+from reviewlens.plans.workspace import written
 from reviewlens.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -35,14 +37,14 @@ def _per_shingle(words: str, of: callable) -> Column:
 
 
 def item_sketches(items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """One row per sketch value: item_id, hash, and the item's distinct shingles."""
-    shingles = items.select("item_id", _words("text").alias("words")).select(
-        "item_id", F.array_distinct(_per_shingle("words", lambda run: F.array_join(run, " "))).alias("shingles")
-    )
-    hashes = F.sort_array(F.transform("shingles", lambda s: F.xxhash64(F.split(s, " "))))
-    size = F.size("shingles")
-    return shingles.where("shingles is not null").select(
-        "item_id", "shingles", F.explode(F.slice(hashes, 1, size - F.ceil(size * F.lit(containment)).cast("int") + 1)).alias("hash")
+    """One row per sketch value: item_id and hash."""
+    hashes = F.sort_array(F.array_distinct(_per_shingle("words", F.xxhash64)))
+    least = F.ceil(F.size("hashes") * F.lit(containment)).cast("int")
+    return (
+        items.select("item_id", _words("text").alias("words"))
+        .select("item_id", hashes.alias("hashes"))
+        .where("hashes is not null")
+        .select("item_id", F.explode(F.slice("hashes", 1, F.size("hashes") - least + 1)).alias("hash"))
     )
 
 
@@ -53,22 +55,27 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     are runs of letters and digits in lower case. An item of fewer than five
     words is found only as a whole document. Null and empty texts match
     nothing; repeated rows give one result; other columns are ignored.
+
+    The scan for sketch values carries only ids and hashes. The texts of the
+    documents it finds are read again, once for each item, to compare words.
     """
     items = items.select("item_id", "text").where("text is not null")
+    docs = docs.select("doc_id", "text")
     passes = -(-items.count() // ITEMS_PER_PASS) or 1
-    scanned = docs.select("doc_id", _words("text").alias("words")).select(
-        "doc_id", "words", F.explode(_per_shingle("words", F.xxhash64)).alias("hash")
-    )
-    found = None
+    scanned = docs.select("doc_id", _words("text").alias("words")).select("doc_id", F.explode(_per_shingle("words", F.xxhash64)).alias("hash"))
+    hits = None
     for number in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number)
-        common = F.array_intersect("shingles", _per_shingle("words", lambda run: F.array_join(run, " ")))
-        hits = scanned.join(F.broadcast(item_sketches(block, containment)), "hash").select(
-            "doc_id", "item_id", F.size("shingles").alias("n_shingles"), (F.size(common) / F.size("shingles")).alias("containment")
-        )
-        found = hits if found is None else found.unionByName(hits)
+        block = item_sketches(items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == number), containment)
+        found = scanned.join(F.broadcast(block), "hash").select("doc_id", "item_id")
+        hits = found if hits is None else hits.unionByName(found)
+    candidates = written(hits.distinct(), "contained-items")
+    shingles = F.array_distinct(_per_shingle("words", lambda run: F.array_join(run, " ")))
+    own = items.select("item_id", _words("text").alias("words")).select("item_id", shingles.alias("shingles"))
+    compared = rows_with(docs, candidates).join(own, "item_id").select("doc_id", "item_id", "shingles", _words("text").alias("words"))
+    common = F.size(F.array_intersect("shingles", _per_shingle("words", lambda run: F.array_join(run, " "))))
     return (
-        found.where(F.col("containment") >= containment)
+        compared.select("doc_id", "item_id", F.size("shingles").cast("int").alias("n_shingles"), (common / F.size("shingles")).alias("containment"))
+        .where(F.col("containment") >= containment)
         .groupBy("doc_id", "item_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.max("containment").alias("containment"))
     )

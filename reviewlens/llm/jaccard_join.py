@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from reviewlens.llm.id_filter import rows_with
 from reviewlens.llm.rows import read_rows, write_rows
 from reviewlens.operators.components import connected_components
-from reviewlens.plans.workspace import fresh_folder
+from reviewlens.plans.workspace import fresh_folder, written
 from reviewlens.sources.tables import read_table
 
 SHINGLE_WORDS = 4
@@ -204,7 +205,7 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
         return ((set_id, shingle_set(text, words).tobytes()) for set_id, text in rows)
 
-    texts = docs.join(wanted.select("set_id", F.col("first_doc").alias("doc_id")), "doc_id").select("set_id", "text")
+    texts = rows_with(docs, written(wanted.select("set_id", F.col("first_doc").alias("doc_id")), "sets-to-compare")).select("set_id", "text")
     shingles = texts.mapInArrow(
         lambda batches: write_rows(shingle(read_rows(batches)), [("set_id", pa.int64()), ("shingles", pa.binary())]), "set_id bigint, shingles binary"
     )

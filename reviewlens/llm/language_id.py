@@ -11,7 +11,6 @@ row of costs, one for each language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,6 @@ UNDETERMINED = "und"
 _PAD = b"\n" * ORDER
 _BLOCK = 1 << 19
 _TOGETHER = 4 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def _tag(order: int) -> np.uint64:
@@ -72,7 +70,7 @@ class LanguageModel:
 
     def identify(self, text: str | None) -> tuple[str, float, float | None]:
         """Language, score and bits per byte of a text."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, None
         bits = self.code_lengths(text)
         best = int(bits.argmin())
