@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm import byte_bpe, decontamination, jaccard_join, language_id, toxicity
 from reviewlens.llm.folds import fold
-from reviewlens.plans.workspace import fresh_folder
+from reviewlens.llm.id_filter import rows_without
+from reviewlens.plans.workspace import fresh_folder, written
 from reviewlens.sources.tables import read_table
 
 #: Near duplicates share this percentage of their runs of five words.
@@ -34,13 +35,13 @@ def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates; rows that share an id stay together."""
     groups = jaccard_join.similar_groups(docs, DUPLICATE_WORDS, DUPLICATE_PERCENT)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, written(groups.where("doc_id != component_id").select("doc_id"), "near-duplicates"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
     leaks = decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return rows_without(docs, written(leaks.select("doc_id").distinct(), "benchmark-leaks"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
