@@ -75,9 +75,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     common = F.size(F.array_intersect("shingles", _per_shingle("words", lambda run: F.array_join(run, " "))))
     return (
         compared.select("doc_id", "item_id", F.size("shingles").cast("int").alias("n_shingles"), (common / F.size("shingles")).alias("containment"))
-        .where(F.col("containment") >= containment)
         .groupBy("doc_id", "item_id")
         .agg(F.max("n_shingles").alias("n_shingles"), F.max("containment").alias("containment"))
+        .where(F.col("containment") >= containment)  # only here: a filter further down would take the words apart anew for every shingle
     )
 
 
