@@ -77,7 +77,7 @@ def also_reviewed_products(reviews: DataFrame, k: int = 10, min_shared: int = 3)
     reviewed either; at least ``min_shared`` must have reviewed both.
     """
     reviewers = _reviewers(reviews)
-    sizes = reviewers.groupBy("product_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    sizes = written(reviewers.groupBy("product_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared), "reviewer-counts")
     known = written(reviewers.join(sizes.select("product_id"), "product_id", "left_semi"), "product-reviewers")
     pairs = _shared_reviewers(known, min_shared)
     sized = pairs.join(sizes.select(F.col("product_id").alias("a"), F.col("size").alias("size_a")), "a").join(
