@@ -33,9 +33,9 @@ HIDDEN = frozenset("script style noscript template iframe svg canvas select butt
 LEFT_OUT = frozenset("nav footer aside form dialog menu".split())
 #: Classes, ids and roles of such elements, always compared as a whole: "has-sidebar" is no sidebar.
 LEFT_OUT_NAMES = frozenset(
-    "ad ads ad-banner ad-container ad-slot ad-wrapper advert advertisement adsbygoogle banner breadcrumb breadcrumbs comment comments comment-form "
-    "comment-list comments-area comments-section complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
-    "disqus disqus-thread footer page-footer site-footer main-menu main-nav main-navigation menu modal nav navbar navigation nav-menu site-nav "
+    "ad ads ad-banner ad-box ad-container ad-slot ad-wrapper advert adverts advert-box advertisement advertisements adsbygoogle alert alerts banner breadcrumb breadcrumbs comment comments comment-form "
+    "comment-list comments-area comments-section reader-comments user-comments complementary consent contentinfo cookie cookies cookie-banner cookie-bar cookie-consent cookie-notice "
+    "disqus disqus-thread footer page-footer site-footer main-menu main-nav main-navigation menu modal notice notices site-notice nav navbar navigation nav-menu site-nav "
     "site-navigation top-nav newsletter newsletter-signup popup promo related related-articles related-posts search share share-buttons sharing "
     "sidebar left-sidebar right-sidebar social social-links social-share sponsor sponsored subscribe widget widget-area".split()
 )

@@ -173,6 +173,24 @@ def test_archive_records_may_be_longer_than_a_slice():
         list(warc_archive.read_archive(data[:-1]))
 
 
+@pytest.mark.parametrize("name", ["notice", "alert", "advert-box", "reader-comments", "site_notice"])
+def test_notices_adverts_and_comments_are_left_out(name):
+    other = f'<section class="{name}"><p>{"Much to say about something else entirely. " * 9}</p></section>'
+    assert html_text.main_text(f"<body><article><p>A short article.</p>{other}</article>{other}</body>") == "A short article."
+
+
+def test_pages_of_a_table(spark):
+    rows = [(1, "u", "<p>Text &amp; more</p>", "x"), (1, "u", "<p>Text &amp; more</p>", "x"), (2, None, None, "x")]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string, text string")
+    assert sorted(map(tuple, html_text.extract_text(pages).collect())) == [(1, "u", "Text & more", 11)] * 2 + [(2, None, "", 0)]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_fractions_and_numerals_are_no_letters():
+    model = language_id.LanguageModel(["en"], None, None, None, None)
+    assert [model.identify(text)[0] for text in ("½", "² 3", "Ⅷ")] == ["und"] * 3
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><a href=/>Home</a></nav>"
