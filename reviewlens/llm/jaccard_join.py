@@ -5,7 +5,8 @@ elements are dealt to groups of three parts by hash, so many groups that some
 group of two similar sets differs in one element at most, and then two of its
 three parts are equal. Every pair of parts is a signature, and similar sets
 share at least one. Sets that share a signature meet through the smallest of
-them, its leader, and are compared exactly there.
+them, its leader, and are compared exactly there: first with the leader, and
+with all others only if that leaves them apart.
 
 Texts with equal sets are one set throughout, so copies cost no comparisons.
 """
@@ -16,13 +17,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reviewlens.llm.id_filter import rows_with
 from reviewlens.llm.rows import read_rows, write_rows
 from reviewlens.operators.components import connected_components
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.plans.workspace import fresh_folder, written
 from reviewlens.sources.tables import read_table
 
@@ -32,7 +34,7 @@ PERCENT = 85
 LEAST_PERCENT = 75
 #: Sizes in one band differ by at most this factor.
 BAND = 1.4
-#: Sets and shingles of one leader that are compared in one task; a larger group is cut into blocks.
+#: Sets and shingles in one block; a task compares at most two blocks.
 BLOCK_SETS = 1024
 BLOCK_SHINGLES = 2_000_000
 
@@ -198,38 +200,68 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
 
 
 def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that connect whatever is similar among the sets that meet at a leader."""
+    """Links (a, b) that connect whatever is similar among the sets that meet at a leader.
+
+    A large group is dealt to blocks, and the leader goes to each of them. That
+    alone connects near copies of one text, so their cost grows with their
+    number. Only strangers, sets that a block does not connect with the leader,
+    are then compared with the other blocks.
+    """
     members = meetings.unionByName(meetings.select(F.col("leader").alias("set_id"), "leader").distinct())
-    wanted = members.select("set_id").distinct().join(firsts, "set_id")
+    members = written(members.join(firsts, "set_id"), "sets-to-compare")
 
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((set_id, shingle_set(text, words).tobytes()) for set_id, text in rows)
-
-    texts = rows_with(docs, written(wanted.select("set_id", F.col("first_doc").alias("doc_id")), "sets-to-compare")).select("set_id", "text")
-    shingles = texts.mapInArrow(
-        lambda batches: write_rows(shingle(read_rows(batches)), [("set_id", pa.int64()), ("shingles", pa.binary())]), "set_id bigint, shingles binary"
-    )
-    blocks = (
-        members.join(wanted.select("set_id", "size"), "set_id")
-        .groupBy("leader")
-        .agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
-    )
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    compared = (
-        members.join(blocks, "leader")
-        .select("set_id", "leader", own.alias("own"), other.alias("other"))
-        .select("set_id", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-        .join(shingles, "set_id")
-    )
+        for set_id, text in rows:
+            shingles = shingle_set(text, words)
+            if _set_id(shingles) == set_id:  # another text may have the same doc_id
+                yield set_id, shingles.tobytes()
 
     def compare(group: pa.Table) -> pa.Table:
-        ids = group["set_id"].to_numpy()
+        ids, leader = group["set_id"].to_numpy(), group["leader"][0].as_py()
         first = linked([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()], percent)
         joined = first != np.arange(len(ids))
-        return pa.table({"a": ids[joined], "b": ids[first[joined]]})
-
-    return compared.groupBy("leader", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+        has_others = leader in ids and group["blocks"][0].as_py() > 1
+        strangers = ids[first != first[np.argmax(ids == leader)]] if has_others else ids[:0]
+        a, b = np.concatenate((ids[joined], strangers)), pa.array(ids[first[joined]])
+        return pa.table({"a": a, "b": pa.concat_arrays([b, pa.nulls(len(strangers), b.type)]), "leader": np.full(len(a), leader)})
+
+    def compared(sets: DataFrame) -> DataFrame:
+        """Links within each leader, block and part of ``sets``; strangers have a null as b."""
+        wanted = written(sets.select("set_id", F.col("first_doc").alias("doc_id")).distinct(), "texts-to-compare")
+        shingles = (
+            rows_with(docs, wanted)
+            .select("set_id", "text")
+            .mapInArrow(
+                lambda batches: write_rows(shingle(read_rows(batches)), [("set_id", pa.int64()), ("shingles", pa.binary())]),
+                "set_id bigint, shingles binary",
+            )
+        )
+        grouped = sets.drop("first_doc", "size").join(shingles, "set_id").groupBy("leader", "block", "part")
+        return written(grouped.applyInArrow(compare, "a bigint, b bigint, leader bigint"), "set-links")
+
+    def dealt(sets: DataFrame, number: str) -> DataFrame:
+        """Leaders of ``sets`` and the number of blocks that their sets need."""
+        needed = F.greatest(F.count("*") / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+        return sets.groupBy("leader").agg(F.ceil(needed).cast("int").alias(number))
+
+    def each(number: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
+
+    in_blocks = join_in_slices(members, dealt(members, "blocks"), "leader", "set_id")
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    at_home = in_blocks.where("set_id != leader").withColumn("block", own)
+    links = compared(at_home.unionByName(in_blocks.where("set_id = leader").withColumn("block", each("blocks"))).withColumn("part", F.lit(0)))
+    strangers = links.where("b is null").select(F.col("a").alias("set_id"), "leader")
+    links = links.where("b is not null").select("a", "b")
+    if strangers.isEmpty():
+        return links
+    strangers = in_blocks.join(strangers, ["set_id", "leader"])
+    parts = dealt(strangers, "parts")
+    part = F.pmod(F.xxhash64("set_id", F.lit("part")), F.col("parts")).cast("int")
+    visiting = join_in_slices(strangers, parts, "leader", "set_id").withColumn("part", part)
+    visited = join_in_slices(at_home, parts, "leader", "set_id").withColumn("part", each("parts"))
+    rest = compared(visiting.withColumn("block", each("blocks")).unionByName(visited).drop("parts").distinct())
+    return links.unionByName(rest.where("b is not null").select("a", "b"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,6 +130,8 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch
         for copy in range(30):
             changed = [f"c{pick.randint(0, 9)}" if pick.random() < copy / 700 else word for word in words]
             texts[100 + base * 30 + copy] = " ".join(changed)
+    for step in range(60):  # a chain: every text is like the next ones, not like the first
+        texts[1000 + step] = " ".join(f"s{i}" for i in range(2 * step, 2 * step + 80))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = {row.doc_id: row.component_id for row in jaccard_join.similar_groups(docs).collect()}
     assert found == brute_force_groups(texts, jaccard_join.PERCENT)
@@ -137,6 +139,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+def test_sets_unlike_their_leader_meet_all_others(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
+    texts = [(i, " ".join(f"s{n}" for n in range(2 * i, 2 * i + 80))) for i in range(40)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    sets = [(jaccard_join._set_id(jaccard_join.shingle_set(text)), i, 77) for i, text in texts]
+    leader = min(sets)[0]
+    meetings = spark.createDataFrame([(s, leader) for s, _, _ in sets if s != leader], "set_id long, leader long")
+    firsts = spark.createDataFrame(sets, "set_id long, first_doc long, size long")
+    links = {frozenset((row.a, row.b)) for row in jaccard_join._verify(docs, meetings, firsts, 4, 85).collect()}
+    reached, before = {leader}, set()
+    while reached != before:
+        before, reached = reached, reached.union(*(link for link in links if link & reached))
+    assert reached == {s for s, _, _ in sets}
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "<p>x</p>"), (2, None, None), (3, "u", ""), (4, "u\r\nv", "<p>x</p>"), (5, "u", "é" * 70_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
