@@ -12,15 +12,32 @@ stream ingest unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def located_lines(text_lines: DataFrame) -> DataFrame:
-    """Lines of a text-source DataFrame with their file and split (works on streams too)."""
+def _name_below(source: str) -> Column:
+    """A file's path below the folder that ``source`` names before any wildcard.
+
+    Files of one name in different subfolders so stay apart. A source that is
+    a single file gives its name, and one that can't be found in the file's
+    path the whole path.
+    """
+    path = re.sub(r"^[\w+.-]+:(//[^/]*)?", "", source)
+    folder = re.split(r"/[^/]*[*?\[{]", path)[0].rstrip("/")
+    file_path = F.col("_metadata.file_path")
+    found = F.locate(f"{folder}/", file_path)
+    below = file_path.substr(found + len(folder) + 1, F.length(file_path))
+    return F.when(found > 0, below).when(file_path.endswith(folder), F.col("_metadata.file_name")).otherwise(file_path)
+
+
+def located_lines(text_lines: DataFrame, source: str) -> DataFrame:
+    """Lines of a text-source DataFrame over ``source`` with their file and split (works on streams too)."""
     return text_lines.select(
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("feed_file"),
+        _name_below(source).alias("feed_file"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("delivered_at"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
@@ -53,8 +70,8 @@ def number_lines(positioned: DataFrame) -> DataFrame:
 def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the TSV files at ``path`` with 1-based line numbers per file.
 
-    ``feed_file`` is the file's name and ``delivered_at`` its modification
+    ``feed_file`` is the file's path below the folder read and ``delivered_at`` its modification
     time (as a timestamp without time zone). Blank lines are kept as empty
     text, as in the feed-line table.
     """
-    return number_lines(positioned_lines(located_lines(spark.read.text(path))))
+    return number_lines(positioned_lines(located_lines(spark.read.text(path), path)))

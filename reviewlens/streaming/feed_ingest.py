@@ -150,7 +150,7 @@ def start_feed_ingest(
     """
     paths = IngestPaths(output_dir.rstrip("/"))
     if landing_format == "tsv":
-        stream = located_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing_dir))
+        stream = located_lines(spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).text(landing_dir), landing_dir)
 
         def process(df: DataFrame, batch_id: int) -> None:
             ingest_batch(spark, number_lines(positioned_lines(df)), batch_id, paths)

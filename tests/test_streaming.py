@@ -123,6 +123,17 @@ def test_tsv_deliveries_stream_like_line_tables(spark, tmp_path):
     assert rows(clean.drop("delivered_at")) == rows(expected.select(*clean.columns).drop("delivered_at"))
 
 
+def test_tsv_files_of_one_name_in_two_folders_are_both_taken(spark, tmp_path):
+    # Invented deliveries: each region sends a file of the same name.
+    for region, lines in zip(("uk", "us"), DELIVERIES, strict=False):
+        os.makedirs(tmp_path / "tsv" / region)
+        with open(tmp_path / "tsv" / region / "reviews.tsv", "w", encoding="utf-8") as out:
+            out.write("\n".join(line for _, _, _, line in lines) + "\n")
+    paths = run_feed_ingest(spark, str(tmp_path / "tsv" / "*"), str(tmp_path / "out"), landing_format="tsv")
+    taken = sorted((r.feed_file, r.review_id) for r in read_clean_records(spark, paths).select("feed_file", "review_id").collect())
+    assert taken == [("uk/reviews.tsv", "R1"), ("uk/reviews.tsv", "R2"), ("us/reviews.tsv", "R4"), ("us/reviews.tsv", "R5")]
+
+
 def test_batch_replayed_after_a_partial_commit(spark, tmp_path):
     from reviewlens.sources.feed import distinct_lines
     from reviewlens.streaming.feed_ingest import split_records
