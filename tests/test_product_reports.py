@@ -16,6 +16,7 @@ from reviewlens.operators.fair_ratings import leniency_adjusted_ratings
 from reviewlens.operators.rating_history import cheapest_periods, rating_change_points, review_bursts
 from reviewlens.operators.related_products import also_reviewed_products, product_recommendations
 from reviewlens.operators.similar_titles import similar_product_titles
+from reviewlens.operators.skew import join_in_slices
 from reviewlens.plans import versions
 
 DAY = dt.date(2015, 1, 1)
@@ -66,6 +67,14 @@ def test_a_customer_of_thousands_of_products_makes_no_pairs(spark, monkeypatch):
     assert seen["product-pairs"].count() < 1000
 
 
+def test_copies_for_slices_are_not_broadcast(spark, capsys):
+    rows = spark.range(100).selectExpr("id % 5 key", "id spread")
+    joined = join_in_slices(rows, spark.range(4).selectExpr("id key", "id * 2 value"), "key", "spread")
+    joined.explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert sorted((row.spread, row.value) for row in joined.collect()) == [(i, i % 5 * 2) for i in range(100) if i % 5 < 4]
+
+
 def test_recommendations_leave_out_known_products(spark):
     related = spark.createDataFrame([("a", "b", 0.5), ("a", "c", 0.25), ("d", "c", 0.25), ("d", "a", 0.9)], "product_id string, related_product_id string, similarity double")
     rows = [("x", "a", 5, DAY, "Positive"), ("x", "d", 4, DAY, "Positive"), ("y", "a", 1, DAY, "Negative"), ("z", "a", 5, DAY, "Positive"), ("z", "b", 1, DAY, "Negative")]
