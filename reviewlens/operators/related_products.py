@@ -10,7 +10,8 @@ the counts exact again.
 
 Tables that are joined by customer or product are written first: adaptive
 execution then knows their sizes and splits the rows of very active customers
-and very popular products.
+and very popular products. Products and customers go through the joins as
+numbers, and customers of a single product, who link nothing, stay out.
 """
 
 from __future__ import annotations
@@ -28,46 +29,48 @@ def _reviewers(reviews: DataFrame) -> DataFrame:
     return reviews.where(F.col("customer_id").isNotNull()).select("customer_id", "product_id").distinct()
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written and read back, never to be broadcast: in memory, ids take many times their stored size."""
+    return written(rows, purpose).hint("merge")
+
+
 def _shared_reviewers(reviewers: DataFrame, min_shared: int) -> DataFrame:
     """Pairs a < b of products with at least ``min_shared`` common reviewers, and their number."""
-    activity = written(reviewers.groupBy("customer_id").agg(F.count("*").alias("products")), "customer-activity")
-    most_active = Window.partitionBy("product_id").orderBy(F.desc("products"), "customer_id")
+    activity = reviewers.groupBy("customer_id").agg(F.count("*").alias("products")).where("products > 1")
+    activity = _stored(activity.withColumn("customer", F.monotonically_increasing_id()), "customer-activity")
+    active = _stored(reviewers.join(activity, "customer_id").select("customer", "product", "products"), "active-reviewers")
+    most_active = Window.partitionBy("product").orderBy(F.desc("products"), "customer")
     aside = (
-        reviewers.join(activity, "customer_id")
-        .withColumn("place", F.row_number().over(most_active))
+        active.withColumn("place", F.row_number().over(most_active))
         .where(F.col("place") < min_shared)
-        .groupBy("product_id")
-        .agg(F.collect_set("customer_id").alias("aside"))
+        .groupBy("product")
+        .agg(F.collect_set("customer").alias("aside"))
     )
-    aside = written(aside, "reviewers-aside")
+    aside = _stored(aside, "reviewers-aside")
     others = (
-        reviewers.join(aside, "product_id", "left")
-        .where("aside is null or not array_contains(aside, customer_id)")
-        .select("customer_id", "product_id")
+        active.join(aside, "product", "left")
+        .where("aside is null or not array_contains(aside, customer)")
+        .select("customer", "product")
     )
-    others = written(others, "reviewers-to-pair")
+    others = _stored(others, "reviewers-to-pair")
     pairs = (
-        others.withColumnRenamed("product_id", "a")
-        .join(others.withColumnRenamed("product_id", "b"), "customer_id")
+        others.withColumnRenamed("product", "a")
+        .join(others.withColumnRenamed("product", "b"), "customer")
         .where("a < b")
         .groupBy("a", "b")
         .agg(F.count("*").alias("shared"))
     )
-    pairs = written(pairs, "product-pairs")
+    pairs = _stored(pairs, "product-pairs")
     # Reviewers set aside by one product may have reviewed the other; those set aside by both count once.
-    found = pairs.join(aside.select(F.col("product_id").alias("a"), F.col("aside").alias("aside_a")), "a").join(
-        aside.select(F.col("product_id").alias("b"), F.col("aside").alias("aside_b")), "b"
+    found = pairs.join(aside.select(F.col("product").alias("a"), F.col("aside").alias("aside_a")), "a").join(
+        aside.select(F.col("product").alias("b"), F.col("aside").alias("aside_b")), "b"
     )
     asked = F.concat(
-        F.transform("aside_a", lambda c: F.struct(c.alias("customer_id"), F.col("b").alias("product_id"))),
-        F.transform(F.array_except("aside_b", "aside_a"), lambda c: F.struct(c.alias("customer_id"), F.col("a").alias("product_id"))),
-    )
-    looked_up = found.select("a", "b", F.inline(asked)).join(reviewers, ["customer_id", "product_id"]).groupBy("a", "b").agg(F.count("*").alias("more"))
-    return (
-        pairs.join(looked_up, ["a", "b"], "left")
-        .select("a", "b", (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        F.transform("aside_a", lambda c: F.struct(c.alias("customer"), F.col("b").alias("product"))),
+        F.transform(F.array_except("aside_b", "aside_a"), lambda c: F.struct(c.alias("customer"), F.col("a").alias("product"))),
     )
+    looked_up = found.select("a", "b", F.inline(asked)).join(active, ["customer", "product"]).select("a", "b", F.lit(1).cast("long").alias("shared"))
+    return pairs.unionByName(looked_up).groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
 
 
 def also_reviewed_products(reviews: DataFrame, k: int = 10, min_shared: int = 3) -> DataFrame:
@@ -76,23 +79,27 @@ def also_reviewed_products(reviews: DataFrame, k: int = 10, min_shared: int = 3)
     Similarity is the share of customers who reviewed both among those who
     reviewed either; at least ``min_shared`` must have reviewed both.
     """
-    reviewers = _reviewers(reviews)
-    sizes = written(reviewers.groupBy("product_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared), "reviewer-counts")
-    known = written(reviewers.join(sizes.select("product_id"), "product_id", "left_semi"), "product-reviewers")
+    reviewers = _stored(_reviewers(reviews), "reviewers")
+    sizes = reviewers.groupBy("product_id").agg(F.count("*").alias("size")).where(F.col("size") >= min_shared)
+    # Numbers in the order of the ids rank ties as the ids would.
+    sizes = _stored(sizes.orderBy("product_id").withColumn("product", F.monotonically_increasing_id()), "reviewer-counts")
+    known = _stored(reviewers.join(sizes, "product_id").select("customer_id", "product"), "product-reviewers")
     pairs = _shared_reviewers(known, min_shared)
-    sized = pairs.join(sizes.select(F.col("product_id").alias("a"), F.col("size").alias("size_a")), "a").join(
-        sizes.select(F.col("product_id").alias("b"), F.col("size").alias("size_b")), "b"
+    sized = pairs.join(sizes.select(F.col("product").alias("a"), F.col("size").alias("size_a")), "a").join(
+        sizes.select(F.col("product").alias("b"), F.col("size").alias("size_b")), "b"
     )
     both_ways = F.inline(F.array(
-        F.struct(F.col("a").alias("product_id"), F.col("b").alias("related_product_id")),
-        F.struct(F.col("b").alias("product_id"), F.col("a").alias("related_product_id")),
+        F.struct(F.col("a").alias("product"), F.col("b").alias("related")),
+        F.struct(F.col("b").alias("product"), F.col("a").alias("related")),
     ))
     similarity = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), F.desc("shared_customers"), "related_product_id")
+    best = Window.partitionBy("product").orderBy(F.desc("similarity"), F.desc("shared_customers"), "related")
     return (
         sized.select(both_ways, F.col("shared").alias("shared_customers"), similarity.alias("similarity"))
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
+        .join(sizes.select("product", "product_id"), "product")
+        .join(sizes.select(F.col("product").alias("related"), F.col("product_id").alias("related_product_id")), "related")
         .select("product_id", "related_product_id", "rank", "shared_customers", "similarity")
     )
 

@@ -67,6 +67,22 @@ def test_a_customer_of_thousands_of_products_makes_no_pairs(spark, monkeypatch):
     assert seen["product-pairs"].count() < 1000
 
 
+def test_customers_of_one_product_are_not_paired(spark, monkeypatch):
+    from reviewlens.operators import related_products
+
+    pairs = {(f"one{i}", f"p{i % 4}") for i in range(200)} | {(f"c{i}", f"p{j}") for i in range(6) for j in range(2)}
+    seen = {}
+
+    def written(rows, purpose):
+        seen[purpose] = rows.persist()
+        return seen[purpose]
+
+    monkeypatch.setattr(related_products, "written", written)
+    found = also_reviewed_products(reviews(spark, [(c, p, 5, DAY, "Positive") for c, p in pairs])).collect()
+    assert {tuple(row) for row in found} == related_by_brute_force(pairs, 10, 3)
+    assert 0 < seen["reviewers-to-pair"].count() <= 12
+
+
 def test_copies_for_slices_are_not_broadcast(spark, capsys):
     rows = spark.range(100).selectExpr("id % 5 key", "id spread")
     joined = join_in_slices(rows, spark.range(4).selectExpr("id key", "id * 2 value"), "key", "spread")
