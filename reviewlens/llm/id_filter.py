@@ -34,9 +34,14 @@ def _marked(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     )
 
 
+def possible_rows(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows whose id is in ``ids``, and some others, without moving any row."""
+    return _marked(rows, ids, key).where("_maybe").drop("_maybe")
+
+
 def rows_with(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows that join with ``ids``, with the columns of both; ``ids`` should be a stored table."""
-    return _marked(rows, ids, key).where("_maybe").drop("_maybe").join(ids, key)
+    return possible_rows(rows, ids, key).join(ids, key)
 
 
 def rows_without(rows: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:

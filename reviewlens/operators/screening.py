@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions.sql_text import half_up
+from reviewlens.llm.id_filter import rows_with, rows_without
 from reviewlens.operators.breakdowns import word_count
 from reviewlens.operators.cleaning import CLEAN_ROWS_CTE
 from reviewlens.plans.workspace import written
@@ -20,31 +21,41 @@ def review_statuses(reviews: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     The first that fits counts: ``repeated`` if a later line has the same
     review_id; ``superseded`` if the customer reviewed the product again later;
     ``copied`` if the text has at least ``min_words`` words and another
-    customer posted it first; ``kept``. Texts travel as digests, and each
-    test joins one row per key that was written before, so that adaptive
-    execution can split the rows of a key that is everywhere.
+    customer posted it first; ``kept``. Texts travel as digests. Each test
+    looks only at keys that several reviews share, so that most reviews stay
+    where they are.
     """
     text = F.when(word_count(F.col("review_body")) >= min_words, F.unhex(F.sha2("review_body", 256)))
+    opinion = F.when(F.col("customer_id").isNotNull(), F.struct("customer_id", "product_id"))
     rows = written(
-        reviews.select("line_no", "review_id", "customer_id", "product_id", "star_rating", F.struct("review_date", "line_no").alias("place"), text.alias("text")),
+        reviews.select(
+            "line_no", "review_id", "customer_id", "product_id", "star_rating",
+            F.struct("review_date", "line_no").alias("place"), opinion.alias("opinion"), text.alias("text"),
+        ),
         "reviews-to-screen",
     )
-    last = written(rows.groupBy("review_id").agg(F.max("line_no").alias("last_line")), "last-lines")
-    marked = written(rows.join(last, "review_id").withColumn("repeated", F.col("line_no") < F.col("last_line")), "repeated-reviews")
-    newest = written(
-        marked.where("not repeated and customer_id is not null").groupBy("customer_id", "product_id").agg(F.max("place").alias("newest")), "newest-opinions"
-    )
-    posted = rows.where("text is not null").groupBy("text")
-    first = written(posted.agg(F.min(F.struct("place", "customer_id")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "first-posts")
-    copies = marked.where("text is not null").join(first, "text").where(~F.col("customer_id").eqNullSafe(F.col("first.customer_id"))).select("line_no", F.lit(True).alias("copied"))
-    status = (
-        F.when(F.col("repeated"), "repeated").when(F.col("place") < F.col("newest"), "superseded").when(F.col("copied"), "copied").otherwise("kept")
-    )
-    return (
-        marked.join(newest, ["customer_id", "product_id"], "left")
-        .join(copies, "line_no", "left")
-        .select("line_no", "product_id", "star_rating", status.alias("status"))
-    )
+
+    def shared(reviews: DataFrame, key: str, value: Column) -> DataFrame:
+        """``key`` and ``value`` of every key that several reviews have."""
+        several = reviews.where(F.col(key).isNotNull()).groupBy(key).agg(value, F.count("*").alias("n")).where("n > 1")
+        return written(several.drop("n"), f"shared-{key}")
+
+    def found(reviews: DataFrame, ids: DataFrame, key: str, test: Column, status: str) -> DataFrame:
+        marked = rows_with(reviews, ids, key).where(test)
+        return marked.select("line_no", "product_id", "star_rating", F.lit(status).alias("status"))
+
+    last = shared(rows, "review_id", F.max("line_no").alias("last_line"))
+    repeated = written(found(rows, last, "review_id", F.col("line_no") < F.col("last_line"), "repeated"), "repeated-reviews")
+    single = written(rows_without(rows, repeated.select("line_no"), "line_no"), "reviews-not-repeated")
+    newest = shared(single, "opinion", F.max("place").alias("newest"))
+    first = shared(rows, "text", F.min(F.struct("place", "customer_id")).alias("first"))
+    superseded = found(single, newest, "opinion", F.col("place") < F.col("newest"), "superseded")
+    copied = found(single, first, "text", ~F.col("customer_id").eqNullSafe(F.col("first.customer_id")), "copied")
+    superseded = written(superseded, "superseded-reviews")
+    copied = rows_without(copied, superseded.select("line_no"), "line_no")
+    aside = written(repeated.unionByName(superseded).unionByName(copied), "reviews-set-aside")
+    kept = rows_without(rows.select("line_no", "product_id", "star_rating"), aside.select("line_no"), "line_no")
+    return aside.unionByName(kept.withColumn("status", F.lit("kept")))
 
 
 def screened_product_ratings(statuses: DataFrame) -> DataFrame:

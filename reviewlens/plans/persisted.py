@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.llm.id_filter import possible_rows, rows_with, rows_without
 from reviewlens.operators import related_products, reports, screening, upserts, vote_history
 from reviewlens.operators.sampling import head_sample
 from reviewlens.operators.cleaning import clean_reviews
@@ -170,9 +171,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def screen_reviews(reviews: DataFrame, output_dir: str) -> DataFrame:
     """Write the clean reviews that pass the screening to ``kept`` and the others, with their status, to ``set_aside``; all statuses."""
     statuses = written(screening.review_statuses(reviews), "review-statuses")
-    screened = reviews.join(statuses.select("line_no", "status"), "line_no")
-    screened.where("status = 'kept'").drop("status").write.mode("overwrite").parquet(f"{output_dir}/kept")
-    screened.where("status != 'kept'").write.mode("overwrite").parquet(f"{output_dir}/set_aside")
+    aside = written(statuses.where("status != 'kept'").select("line_no", "status"), "lines-set-aside")
+    # What is certainly set aside is dropped in place, so that its texts are shuffled once only, for their status.
+    kept = possible_rows(reviews, statuses.where("status = 'kept'").select("line_no"), "line_no")
+    rows_without(kept, aside.select("line_no"), "line_no").write.mode("overwrite").parquet(f"{output_dir}/kept")
+    rows_with(reviews, aside, "line_no").write.mode("overwrite").parquet(f"{output_dir}/set_aside")
     return statuses
 
 

@@ -187,3 +187,26 @@ def test_a_merge_writes_only_the_buckets_it_changes(spark, scratch):
     spark.createDataFrame([("no table",)], "text string").write.mode("append").text(f"{scratch}/damaged/log")
     with pytest.raises(Exception, match="(?i)parquet"):
         versions.read_latest(spark, f"{scratch}/damaged").collect()
+
+
+def test_screening_looks_only_at_shared_keys(spark, scratch, monkeypatch):
+    from reviewlens.operators import screening
+    from reviewlens.plans.persisted import screen_reviews
+
+    store, seen = screening.written, {}
+
+    def written(rows, purpose):
+        seen[purpose] = store(rows, purpose)
+        return seen[purpose]
+
+    monkeypatch.setattr(screening, "written", written)
+    text = "made up words " * 9
+    rows = [(i, f"r{i}", f"c{i}", "p", 5, DAY, f"{i} {text}") for i in range(50)]
+    rows += [(50, "r0", "c0", "p", 4, DAY, "again"), (51, "new", "c1", "p", 3, DAY, "changed"), (52, "copy", None, "q", 1, DAY, f"2 {text}"), (53, "own", "c2", "q", 1, DAY, f"2 {text}")]
+    table = spark.createDataFrame(rows, "line_no long, review_id string, customer_id string, product_id string, star_rating int, review_date date, review_body string")
+    statuses = {row.line_no: row.status for row in screen_reviews(table, scratch).collect()}
+    aside = {0: "repeated", 1: "superseded", 52: "copied"}
+    assert statuses == {i: aside.get(i, "kept") for i in range(54)}
+    assert {row.line_no: row.status for row in spark.read.parquet(f"{scratch}/set_aside").collect()} == aside
+    assert Counter(map(tuple, spark.read.parquet(f"{scratch}/kept").collect())) == Counter(row for row in rows if row[0] not in aside)
+    assert [seen[f"shared-{key}"].count() for key in ("review_id", "opinion", "text")] == [1, 1, 1]
