@@ -4,9 +4,12 @@ Similar sets of about equal size differ in a bounded number of elements. The
 elements are dealt to groups of three parts by hash, so many groups that some
 group of two similar sets differs in one element at most, and then two of its
 three parts are equal. Every pair of parts is a signature, and similar sets
-share at least one. Sets that share a signature meet through the smallest of
-them, its leader, and are compared exactly there: first with the leader, and
-with all others only if that leaves them apart.
+share at least one. Sets that share a signature meet and are compared exactly:
+first with one of them, the leader, and with all others only if that leaves
+them apart. Near copies of one text share many signatures, each with other
+members of their group. These are one meeting, named after the smallest shingles
+that most sets with the signature have, so a set is in few meetings however
+large its group is.
 
 Texts with equal sets are one set throughout, so copies cost no comparisons.
 """
@@ -32,6 +35,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Below this the parts of a set become too small to tell sets apart.
 LEAST_PERCENT = 75
+#: Smallest shingles of a set that name its meetings.
+NAMING_SHINGLES = 4
 #: Sizes in one band differ by at most this factor.
 BAND = 1.4
 #: Sets and shingles in one block; a task compares at most two blocks.
@@ -135,11 +140,29 @@ def _set_id(shingles: np.ndarray) -> int:
 
 
 def _as_numbers(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The second column's bytes as lists of 64-bit integers."""
-    _, offsets, data = batch.column(1).buffers()
+    """The last column's bytes as lists of 64-bit integers."""
+    *others, packed = batch.columns
+    _, offsets, data = packed.buffers()
     ends = pa.array(np.frombuffer(offsets, np.int32, len(batch) + 1) // 8)
     values = pa.array(np.frombuffer(data or b"", np.int64, ends[-1].as_py()))
-    return pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["set_id", "signatures"])
+    return pa.RecordBatch.from_arrays([*others, pa.ListArray.from_arrays(ends, values)], batch.schema.names)
+
+
+def _meetings(signed: DataFrame) -> DataFrame:
+    """set_id and leader of the sets that share a signature, without the leaders themselves.
+
+    ``signed`` has a row for each signature of a set, with the set's ``name``.
+    All sets with a signature go to the meeting of their most frequent name,
+    and a set of that name leads it.
+    """
+    same = Window.partitionBy("signature")
+    lowest, highest = F.min("set_id").over(same), F.max("set_id").over(same)
+    shared = signed.select("*", (lowest != highest).alias("shared")).where("shared")
+    counted = shared.withColumn("n", F.count("*").over(Window.partitionBy("signature", "name")))
+    meeting = F.max_by("name", F.struct("n", "name")).over(same).alias("meeting")
+    met = written(counted.select("set_id", "name", meeting).distinct(), "shingle-meetings")
+    leaders = met.where("name = meeting").groupBy("meeting").agg(F.min("set_id").alias("leader"))
+    return join_in_slices(met, leaders, "meeting", "set_id").where("set_id != leader").select("set_id", "leader")
 
 
 def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -176,21 +199,18 @@ def similar_groups(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = P
             set_id = _set_id(shingles)
             if len(shingles) and set_id not in seen:
                 seen.add(set_id)
-                yield set_id, signatures(shingles, percent).tobytes()
+                yield set_id, _set_id(shingles[:NAMING_SHINGLES]), signatures(shingles, percent).tobytes()
 
-    signed = [("set_id", pa.int64()), ("signatures", pa.binary())]
-    leader = F.min("set_id").over(Window.partitionBy("signature")).alias("leader")
-    meetings = fresh_folder(spark, "shingle-meetings")
-    (
+    packed = [("set_id", pa.int64()), ("name", pa.int64()), ("signatures", pa.binary())]
+    signed = (
         docs.select("text")
-        .mapInArrow(lambda batches: map(_as_numbers, write_rows(sign(read_rows(batches)), signed)), "set_id bigint, signatures array<bigint>")
-        .select("set_id", F.explode("signatures").alias("signature"))
-        .select("set_id", leader)
-        .where("set_id != leader")
-        .distinct()
-        .write.parquet(meetings)
+        .mapInArrow(
+            lambda batches: map(_as_numbers, write_rows(sign(read_rows(batches)), packed)),
+            "set_id bigint, name bigint, signatures array<bigint>",
+        )
+        .select("set_id", "name", F.explode("signatures").alias("signature"))
     )
-    links = _verify(docs, spark.read.parquet(meetings), firsts, words, percent)
+    links = _verify(docs, _meetings(signed), firsts, words, percent)
     groups = connected_components(links).withColumnRenamed("node", "set_id")
     named = firsts.join(groups, "set_id")
     names = named.groupBy("component").agg(F.min("first_doc").alias("component_id"))
@@ -208,7 +228,7 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
     are then compared with the other blocks.
     """
     members = meetings.unionByName(meetings.select(F.col("leader").alias("set_id"), "leader").distinct())
-    members = written(members.join(firsts, "set_id"), "sets-to-compare")
+    members = written(members.join(firsts, "set_id"), "sets-that-meet")
 
     def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
         for set_id, text in rows:
@@ -227,6 +247,7 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
 
     def compared(sets: DataFrame) -> DataFrame:
         """Links within each leader, block and part of ``sets``; strangers have a null as b."""
+        sets = written(sets, "sets-to-compare")
         wanted = written(sets.select("set_id", F.col("first_doc").alias("doc_id")).distinct(), "texts-to-compare")
         shingles = (
             rows_with(docs, wanted)
@@ -247,7 +268,7 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
     def each(number: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(number) - 1))
 
-    in_blocks = join_in_slices(members, dealt(members, "blocks"), "leader", "set_id")
+    in_blocks = written(join_in_slices(members, dealt(members, "blocks"), "leader", "set_id"), "sets-in-blocks")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
     at_home = in_blocks.where("set_id != leader").withColumn("block", own)
     links = compared(at_home.unionByName(in_blocks.where("set_id = leader").withColumn("block", each("blocks"))).withColumn("part", F.lit(0)))
@@ -255,7 +276,7 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
     links = links.where("b is not null").select("a", "b")
     if strangers.isEmpty():
         return links
-    strangers = in_blocks.join(strangers, ["set_id", "leader"])
+    strangers = written(in_blocks.join(strangers, ["set_id", "leader"]), "strangers")
     parts = dealt(strangers, "parts")
     part = F.pmod(F.xxhash64("set_id", F.lit("part")), F.col("parts")).cast("int")
     visiting = join_in_slices(strangers, parts, "leader", "set_id").withColumn("part", part)

@@ -139,6 +139,21 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs, no_docs, monkeypatch
     assert jaccard_join.similar_groups(no_docs).count() == 0
 
 
+def test_near_copies_meet_in_few_places(spark, monkeypatch):
+    verify, met = jaccard_join._verify, []
+    monkeypatch.setattr(jaccard_join, "_verify", lambda docs, meetings, *rest: met.append(meetings.count()) or verify(docs, meetings, *rest))
+    pick = random.Random(7)
+    texts = []
+    for i in range(400):
+        words = [f"w{n}" for n in range(200)]
+        for place in pick.sample(range(200), 2):
+            words[place] = f"c{i}"
+        texts.append((i, " ".join(words)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    assert jaccard_join.similar_groups(docs).where("component_id = 0").count() == len(texts)
+    assert met[0] < 2 * len(texts)
+
+
 def test_sets_unlike_their_leader_meet_all_others(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 8)
     texts = [(i, " ".join(f"s{n}" for n in range(2 * i, 2 * i + 80))) for i in range(40)]
