@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.hashing import review_bucket
 from reviewlens.operators.breakdowns import word_count
+from reviewlens.plans.workspace import written
 from reviewlens.schema import SENTIMENT_LABELS
 
 HELD_OUT_BUCKET = 0
@@ -78,11 +79,16 @@ def spread_for_training(df: DataFrame) -> DataFrame:
 
 
 def fit_sentiment_model(reviews_with_text: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the text classifier on rows outside the held-out bucket; save it if a path is given."""
+    """Fit the text classifier on rows outside the held-out bucket; save it if a path is given.
+
+    Texts are read and split into words once; all training passes run over the stored term counts.
+    """
     data = review_text(reviews_with_text).withColumn("label", _label_index(F.col("sentiment_label")))
-    train = spread_for_training(data.where(review_bucket("review_id") != HELD_OUT_BUCKET))
-    weighted = train.join(F.broadcast(_class_weights(train)), "label")
-    model = sentiment_pipeline().fit(weighted)
+    train = spread_for_training(data.where(review_bucket("review_id") != HELD_OUT_BUCKET).select("label", "text"))
+    tokens, tf, *learned = sentiment_pipeline().getStages()
+    counted = spread_for_training(written(tf.transform(tokens.transform(train)).select("label", "tf"), "term-counts"))
+    fitted = Pipeline(stages=learned).fit(counted.join(F.broadcast(_class_weights(counted)), "label"))
+    model = PipelineModel([tokens, tf, *fitted.stages])
     if model_path:
         model.write().overwrite().save(model_path)
     return model

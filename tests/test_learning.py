@@ -36,6 +36,20 @@ def test_beats_the_majority_label_and_recalls_every_label(model_and_predictions)
     assert quality.mean_recall >= 0.6
 
 
+def test_training_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def body(number):
+        read.add(1)
+        return ("good fine", "so so", "bad poor")[number % 3]
+
+    label = F.element_at(F.array(*map(F.lit, ("Positive", "Neutral", "Negative"))), (F.col("id") % 3 + 1).cast("int"))
+    rows = spark.range(200).select(F.concat(F.lit("R"), "id").alias("review_id"), label.alias("sentiment_label"), F.lit(None).cast("string").alias("review_headline"), body("id").alias("review_body"))
+    learning.fit_sentiment_model(rows)
+    assert 0 < read.value <= 200
+
+
 def test_saved_model_ignores_rating_and_votes(reviews, model_and_predictions):
     path, _ = model_and_predictions
     model = PipelineModel.load(path)
