@@ -225,20 +225,21 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
     A large group is dealt to blocks, and the leader goes to each of them. That
     alone connects near copies of one text, so their cost grows with their
     number. Only strangers, sets that a block does not connect with the leader,
-    are then compared with the other blocks.
+    are then compared with the other blocks. The texts themselves travel to the
+    blocks: their shingles would take several times the space.
     """
     members = meetings.unionByName(meetings.select(F.col("leader").alias("set_id"), "leader").distinct())
     members = written(members.join(firsts, "set_id"), "sets-that-meet")
 
-    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for set_id, text in rows:
-            shingles = shingle_set(text, words)
-            if _set_id(shingles) == set_id:  # another text may have the same doc_id
-                yield set_id, shingles.tobytes()
-
     def compare(group: pa.Table) -> pa.Table:
-        ids, leader = group["set_id"].to_numpy(), group["leader"][0].as_py()
-        first = linked([np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()], percent)
+        leader, sets = group["leader"][0].as_py(), {}
+        for set_id, text in zip(group["set_id"], group["text"], strict=True):
+            if set_id.as_py() not in sets:
+                shingles = shingle_set(text.as_py(), words)
+                if _set_id(shingles) == set_id.as_py():  # another text may have the same doc_id
+                    sets[set_id.as_py()] = shingles
+        ids = np.array(list(sets), np.int64)
+        first = linked(list(sets.values()), percent)
         joined = first != np.arange(len(ids))
         has_others = leader in ids and group["blocks"][0].as_py() > 1
         strangers = ids[first != first[np.argmax(ids == leader)]] if has_others else ids[:0]
@@ -247,17 +248,8 @@ def _verify(docs: DataFrame, meetings: DataFrame, firsts: DataFrame, words: int,
 
     def compared(sets: DataFrame) -> DataFrame:
         """Links within each leader, block and part of ``sets``; strangers have a null as b."""
-        sets = written(sets, "sets-to-compare")
-        wanted = written(sets.select("set_id", F.col("first_doc").alias("doc_id")).distinct(), "texts-to-compare")
-        shingles = (
-            rows_with(docs, wanted)
-            .select("set_id", "text")
-            .mapInArrow(
-                lambda batches: write_rows(shingle(read_rows(batches)), [("set_id", pa.int64()), ("shingles", pa.binary())]),
-                "set_id bigint, shingles binary",
-            )
-        )
-        grouped = sets.drop("first_doc", "size").join(shingles, "set_id").groupBy("leader", "block", "part")
+        wanted = written(sets.drop("size").withColumnRenamed("first_doc", "doc_id"), "sets-to-compare")
+        grouped = rows_with(docs, wanted).groupBy("leader", "block", "part")
         return written(grouped.applyInArrow(compare, "a bigint, b bigint, leader bigint"), "set-links")
 
     def dealt(sets: DataFrame, number: str) -> DataFrame:

@@ -169,6 +169,23 @@ def test_sets_unlike_their_leader_meet_all_others(spark, monkeypatch):
     assert reached == {s for s, _, _ in sets}
 
 
+def test_texts_that_meet_move_twice_at_most(spark, monkeypatch, capsys):
+    written, links = jaccard_join.written, []
+    monkeypatch.setattr(jaccard_join, "written", lambda rows, purpose: (purpose == "set-links" and links.append(rows)) or written(rows, purpose))
+    text = " ".join(f"w{n}" for n in range(100))
+    docs = spark.createDataFrame([(1, text), (2, text + " end"), (3, "start " + text)], "doc_id long, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        assert jaccard_join.similar_groups(docs).where("component_id = 1").count() == 3
+        capsys.readouterr()
+        links[0].explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert moved
+    assert sum("text#" in columns or "shingles#" in columns for columns in moved) <= 2
+
+
 def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://a/", "<p>x</p>"), (2, None, None), (3, "u", ""), (4, "u\r\nv", "<p>x</p>"), (5, "u", "é" * 70_000)]
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
