@@ -1,12 +1,14 @@
 """Toxicity scores from two class-conditional Kneser-Ney language models.
 
-Toxic and ordinary training texts each give a word-pair model, in which only
-very frequent pairs have a weight of their own. Both back off
-from pairs to the number of different words that a word follows in the class,
-and from there to the same counts over both classes, so a rare expression that
-says nothing about the class weighs the same on both sides. Words too rare to
-judge count as their stem (their first letters), which catches inflected and
-compound forms, and failing that as one rare word. A text's score is its mean
+Toxic and ordinary training texts each give a word-pair model. Both back off
+from discounted pair counts to the number of different words that a word follows
+in the class, and from there to the same counts over both classes, so a rare
+expression that says nothing about the class weighs the same on both sides.
+Between pairs and words stands what both classes together know of a pair: its
+count, shared out as the words alone suggest. Every pair has a weight of its own,
+and the more often it was seen, the further it can move from its words.
+Words too rare to judge count as their stem (their first letters), which catches
+inflected and compound forms, and failing that as one rare word. A text's score is its mean
 log-likelihood ratio per word, mapped to a probability on training texts that
 the counts did not see. The median ratio of the text's usual words is taken off
 first: it only tells how common the text's language and subject are in the
@@ -20,7 +22,8 @@ import re
 from collections import defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
-from math import exp, log
+from math import exp
+from sys import intern
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +43,8 @@ DISCOUNT = 0.75
 #: A word or stem is known from this many different words before it in the training texts on.
 LEAST_WORDS = 40
 STEM = 4
-#: Word pairs seen less often in a class are left to the backoff.
-LEAST_PAIRS = 1000
+#: Times that every pair is taken to have been seen in a class, just as its words suggest, besides its own count.
+EXPECTED_PAIRS = 20
 #: Neutral words that every text is taken to have besides its own, so that a few words alone prove little.
 NEUTRAL_WORDS = 10
 #: From this log-likelihood ratio on, either way, a word clearly belongs to one class.
@@ -62,11 +65,12 @@ def known_form(word: str, known: Container[str]) -> str:
 
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratios (toxic over ordinary), split so that most words cost one look-up each."""
+    """Log-likelihood ratios (toxic over ordinary) of words, and what each pair adds to its second word's."""
 
-    word: dict[str, float]  # of a word as such
-    context: dict[str, float]  # of the weight that a word's followers leave to the backoff
-    pair: dict[tuple[str, str], float]  # what a well-known pair differs from the sum of both
+    number: dict[str, int]  # of each known form
+    word: np.ndarray  # ratio by number
+    pairs: np.ndarray  # known pairs (first number * forms + second) in ascending order, and a last one that no text has
+    pair: np.ndarray  # ratio that each of them adds
     slope: float
     offset: float
 
@@ -75,16 +79,14 @@ class ToxicityModel:
         words = _WORDS.findall((text or "").lower())
         if not words:
             return 0.0
-        known = self.word
-        words = [w if w in known else known_form(w, known) for w in words]
-        context, pair = self.context, self.pair
-        ratios = [
-            known[w] + context[b] + pair.get((b, w), 0.0) if b in context else known[w]
-            for b, w in zip([START, *words], words, strict=False)
-        ]
-        usual = sorted(r for r in ratios if -CLEAR_RATIO < r < CLEAR_RATIO)
-        baseline = usual[len(usual) // 2] if usual else 0.0
-        return (sum(ratios) - len(ratios) * baseline) / (len(ratios) + NEUTRAL_WORDS)
+        number = self.number
+        forms = np.array([number[START], *(number[w] if w in number else number[known_form(w, number)] for w in words)])
+        keys = forms[:-1] * len(number) + forms[1:]
+        place = np.searchsorted(self.pairs, keys)
+        ratios = self.word[forms[1:]] + np.where(self.pairs[place] == keys, self.pair[place], 0.0)
+        usual = np.sort(ratios[np.abs(ratios) < CLEAR_RATIO])
+        baseline = usual[len(usual) // 2] if len(usual) else 0.0
+        return float((ratios.sum() - len(ratios) * baseline) / (len(ratios) + NEUTRAL_WORDS))
 
     def probability(self, text: str | None) -> float:
         return 1.0 / (1.0 + exp(-max(-700.0, min(700.0, self.slope * self.ratio(text) + self.offset))))
@@ -99,47 +101,38 @@ def build_model(pairs: list[tuple[int, str, str, int]]) -> ToxicityModel:
     for word, n in spread.items():
         if n < LEAST_WORDS:
             stems[word[:STEM] + "~"] += n
-    common = {START, *(form for forms in (spread, stems) for form, n in forms.items() if n >= LEAST_WORDS)}
-    counts: list[dict[tuple[str, str], int]] = [defaultdict(int), defaultdict(int)]
-    follows = [defaultdict(int), defaultdict(int)]  # different words before a word, by class
+    common = {START, RARE, *(form for forms in (spread, stems) for form, n in forms.items() if n >= LEAST_WORDS)}
+    number = {form: i for i, form in enumerate(sorted(common))}
+    size = len(number)
+    counts: list[dict[int, int]] = [defaultdict(int), defaultdict(int)]
+    follows = [[0] * size, [0] * size]  # different words before a word, by class
     for label, before, word, n in pairs:
-        word = known_form(word, common)
-        follows[label][word] += 1
-        counts[label][known_form(before, common), word] += n
-    totals, kept = [defaultdict(int), defaultdict(int)], [defaultdict(float), defaultdict(float)]
-    known: list[dict[tuple[str, str], int]] = [{}, {}]
-    shared: dict[str, int] = defaultdict(int, {RARE: 1})
+        form = number[known_form(word, number)]
+        follows[label][form] += 1
+        counts[label][number[known_form(before, number)] * size + form] += n
+
+    spread_by_class = np.array(follows, float)
+    shared = spread_by_class.sum(axis=0)
+    shared[number[RARE]] += 1
+    shared_total, forms = shared.sum() + 1, size - 1  # no word is START
+    base = np.maximum(shared - DISCOUNT, 0) / shared_total + (DISCOUNT * forms + 1) / shared_total / (forms + 1)
+    sums = np.maximum(1, spread_by_class.sum(axis=1, keepdims=True))
+    seen = (spread_by_class > 0).sum(axis=1, keepdims=True)
+    of_word = np.maximum(spread_by_class - DISCOUNT, 0) / sums + np.where(seen, DISCOUNT * seen / sums, 1.0) * base
+
+    keys = [np.fromiter(c.keys(), np.int64, len(c)) for c in counts]
+    known = np.unique(np.concatenate(keys))
+    before, word = known // size, known % size
+    found, likely = np.zeros((2, len(known))), np.zeros((2, len(known)))
     for label in (0, 1):
-        for word, n in follows[label].items():
-            shared[word] += n
-        for (before, word), n in counts[label].items():
-            totals[label][before] += n
-            if n >= LEAST_PAIRS:
-                known[label][before, word] = n
-                kept[label][before] += n - DISCOUNT
-    shared_total = sum(shared.values()) + 1
-    sums = [max(1, sum(f.values())) for f in follows]
-    spare = [DISCOUNT * len(f) / s if f else 1.0 for f, s in zip(follows, sums, strict=True)]
-    floor = (DISCOUNT * len(shared) + 1) / shared_total / (len(shared) + 1)
-
-    def of_word(label: int, word: str) -> float:
-        base = max(shared.get(word, 0) - DISCOUNT, 0) / shared_total + floor
-        return max(follows[label].get(word, 0) - DISCOUNT, 0) / sums[label] + spare[label] * base
-
-    def left(label: int, before: str) -> float:
-        total = totals[label].get(before, 0)
-        return 1.0 - kept[label][before] / total if total else 1.0
-
-    def of_pair(label: int, before: str, word: str) -> float:
-        n = known[label].get((before, word), 0)
-        return (n - DISCOUNT if n else 0.0) / max(1, totals[label].get(before, 0)) + left(label, before) * of_word(label, word)
-
-    word = {w: log(of_word(1, w) / of_word(0, w)) for w in shared}
-    context = {b: log(left(1, b) / left(0, b)) for b in totals[0].keys() | totals[1].keys() if kept[0][b] or kept[1][b]}
-    pair = {
-        (b, w): log(of_pair(1, b, w) / of_pair(0, b, w)) - word[w] - context.get(b, 0.0) for b, w in known[0].keys() | known[1].keys()
-    }
-    return ToxicityModel(word, context, pair, 1.0, 0.0)
+        times = np.fromiter(counts[label].values(), float, len(counts[label]))
+        found[label, np.searchsorted(known, keys[label])] = times - DISCOUNT
+        likely[label] = np.bincount(keys[label] // size, times, size)[before] * of_word[label, word]
+    expected = found.sum(axis=0) * likely / likely.sum(axis=0)
+    ordinary, toxic = np.log((found + EXPECTED_PAIRS) / (expected + EXPECTED_PAIRS))
+    return ToxicityModel(
+        number, np.log(of_word[1] / of_word[0]), np.append(known, np.iinfo(np.int64).max), np.append(toxic - ordinary, 0.0), 1.0, 0.0
+    )
 
 
 def calibrate(ratios: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -179,7 +172,8 @@ def fit(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAINING_DOCS)
         .groupBy("toxic", "p.before", "p.word")
         .count()
     )
-    model = build_model([tuple(row) for row in zip(*(column.to_pylist() for column in pairs.toArrow().columns), strict=True)])
+    rows = (row for batch in pairs.toArrow().to_batches() for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    model = build_model([(toxic, intern(before), intern(word), n) for toxic, before, word, n in rows])
     shared = spark.sparkContext.broadcast(model)
     fields = [("ratio", pa.float64()), ("toxic", pa.int32()), ("share", pa.float64())]
     rest = (

@@ -324,6 +324,22 @@ def test_contained_items(spark, odd_docs, no_docs, monkeypatch):
     assert decontamination.contained_items(no_docs, items).count() == 0
 
 
+def test_toxic_phrases_of_ordinary_words():
+    pick = random.Random(11)
+    plain = [chr(97 + i // 8) + chr(97 + i % 8) + "word" for i in range(60)]
+
+    def text(toxic: bool) -> str:  # both kinds have the same words; only the order of two of them differs
+        phrase = plain[:2] if toxic else plain[1::-1]
+        return " ".join(word for _ in range(80) for word in (phrase if pick.random() < 0.1 else [pick.choice(plain)]))
+
+    pairs = Counter()
+    for i in range(200):
+        words = text(i % 2 == 1).split()
+        pairs.update((i % 2, before, word) for before, word in zip([toxicity.START, *words], words, strict=False))
+    model = toxicity.build_model([(*pair, n) for pair, n in pairs.items()])
+    assert np.mean([model.ratio(text(True)) > model.ratio(text(False)) for _ in range(200)]) > 0.95
+
+
 def test_toxicity_of_held_out_texts(spark, odd_docs, no_docs):
     pick = random.Random(5)
     plain = [f"w{i}" for i in range(60)]
